@@ -319,3 +319,96 @@ def max_value_by_year_text(spark: SparkSession, folder: str) -> DataFrame:
     from solstice.sources import store as io
 
     return io.read_keyed_text(spark, out, "year", "text")
+
+
+# --- landed archives ----------------------------------------------------------------
+
+
+def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed ``.tar.gz`` files an ingest would read, with their sizes."""
+    from solstice.sources import archives as A
+
+    return A.scan_archives(T.archives(spark, folder))
+
+
+def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every entry of the readable landed bundles, its key and whether ingest keeps it."""
+    from solstice.plans import ingest as I
+
+    return I.archive_entries(T.archives(spark, folder))
+
+
+def archive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed files with identical bytes under different paths."""
+    from solstice.plans import ingest as I
+
+    return I.archive_duplicates(T.archives(spark, folder))
+
+
+def new_station_years(spark: SparkSession, folder: str) -> DataFrame:
+    """Station-years in the readable bundles, marked as already stored or new."""
+    from solstice.plans import ingest as I
+
+    return I.new_station_years(T.archives(spark, folder), _lines(spark, folder))
+
+
+def _ingest(spark: SparkSession, folder: str, job: str, on_corrupt: str) -> DataFrame:
+    from solstice.plans import ingest as I
+    from solstice.sources import store as io
+
+    store = run_dir(spark, job) + "/store"
+    I.ingest_archives(spark, T.archives(spark, folder), store, on_corrupt=on_corrupt)
+    if not io.path_exists(spark, store):
+        return spark.createDataFrame([], "station_id bigint, year int, source string, line_no int, line string")
+    return io.read_store(spark, store).drop("ingested_at")
+
+
+def ingest_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack every landed bundle into a new store; the run fails as a whole on a corrupt archive."""
+    return _ingest(spark, folder, "ingest_archives", "fail")
+
+
+def ingest_archives_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Unpack landed bundles into a new store, setting unreadable archives aside."""
+    return _ingest(spark, folder, "ingest_archives_quarantine", "quarantine")
+
+
+def upsert_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed bundles into a copy of the store, replacing the station-years they carry."""
+    from solstice.plans import ingest as I
+    from solstice.sources import store as io
+
+    out = run_dir(spark, "upsert_store") + "/store"
+    io.write_store(I.upsert_store(_lines(spark, folder), T.archives(spark, folder)), out)
+    return io.read_store(spark, out)
+
+
+# --- index pages and downloads ------------------------------------------------------
+
+
+def extract_links(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct archive links per index page."""
+    from solstice.sources import pages as PG
+
+    return PG.extract_links(T.index_pages(spark, folder))
+
+
+def plan_downloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Archive links not yet landed (or landed empty), with the URL to fetch."""
+    from solstice.plans import downloads as D
+
+    return D.plan_downloads(T.index_pages(spark, folder), T.landed_files(spark, folder))
+
+
+def landing_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the download folder against the linked archives."""
+    from solstice.plans import downloads as D
+
+    return D.landing_report(T.index_pages(spark, folder), T.landed_files(spark, folder))
+
+
+def link_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Download state of every linked archive."""
+    from solstice.plans import downloads as D
+
+    return D.link_status(T.index_pages(spark, folder), T.landed_files(spark, folder))
