@@ -412,3 +412,46 @@ def link_status(spark: SparkSession, folder: str) -> DataFrame:
     from solstice.plans import downloads as D
 
     return D.link_status(T.index_pages(spark, folder), T.landed_files(spark, folder))
+
+
+# --- streams ------------------------------------------------------------------------
+
+
+def _store_stream(spark: SparkSession, folder: str):
+    from solstice.streaming import store_streams as SS
+
+    return SS.read_store_stream(spark, T.table_path(folder, T.STORE_TABLE))
+
+
+def export_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Stream the store into appended ``year<TAB>record`` text; return the text written."""
+    from solstice.sources import store as io
+    from solstice.streaming import store_streams as SS
+
+    base = run_dir(spark, "export_by_year_stream")
+    SS.start_export_stream(_store_stream(spark, folder), base + "/out", base + "/checkpoint").awaitTermination()
+    return io.read_keyed_text(spark, base + "/out", "year", "record")
+
+
+def max_value_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep the winter maximum current over the store read as a stream; return the latest result."""
+    from solstice.streaming import sinks
+    from solstice.streaming import store_streams as SS
+
+    base = run_dir(spark, "max_value_by_year_stream")
+    SS.start_winter_stream(
+        _store_stream(spark, folder), _stations(spark, folder), base + "/result", base + "/checkpoint"
+    ).awaitTermination()
+    return sinks.read_latest(spark, base + "/result")
+
+
+def quality_counters_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Running quality counters over the store read as a stream; return the latest counters."""
+    from solstice.streaming import sinks
+    from solstice.streaming import store_streams as SS
+
+    base = run_dir(spark, "quality_counters_stream")
+    SS.start_counters_stream(
+        _store_stream(spark, folder), _stations(spark, folder), base + "/result", base + "/checkpoint"
+    ).awaitTermination()
+    return sinks.read_latest(spark, base + "/result")
