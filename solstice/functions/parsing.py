@@ -24,7 +24,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters Java's String.trim() removes: every code point up to U+0020.
-_JAVA_TRIM = r"^[\x00-\x20]+|[\x00-\x20]+$"
+JAVA_BLANKS = "".join(chr(c) for c in range(0x21))
 
 # Literals accepted by Double.parseDouble / Float.parseFloat after trimming:
 # NaN, Infinity, decimal with optional exponent and type suffix, hex float.
@@ -47,16 +47,19 @@ HEADER_PREFIX = "YYYY-MM-DD"
 
 def java_trim(col: Column) -> Column:
     """Strip leading and trailing characters up to U+0020, like ``String.trim``."""
-    return F.regexp_replace(col, _JAVA_TRIM, "")
+    return F.trim(col, F.lit(JAVA_BLANKS))
 
 
-def csv_fields(line: Column) -> Column:
+def csv_fields(line: Column, upto: int | None = None) -> Column:
     """Comma-split a line the way ``String.split(",")`` does.
 
     Trailing empty fields are removed first, so a measure that is empty at the
-    end of a line reads as absent rather than as an empty, invalid field.
+    end of a line reads as absent rather than as an empty, invalid field.  With
+    ``upto`` the split stops after field ``upto`` (the rest stays in one last
+    element), which gives the same fields 0..upto for less work.
     """
-    return F.split(F.rtrim(line, F.lit(",")), ",", -1)
+    limit = -1 if upto is None else upto + 2
+    return F.split(F.rtrim(line, F.lit(",")), ",", limit)
 
 
 def field(fields: Column, index: int) -> Column:

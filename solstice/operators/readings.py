@@ -3,13 +3,20 @@
 All steps are narrow (no shuffle) and JVM-side.  They add columns rather than
 replace the frame, so callers keep the store's keys (station_id, year, source,
 line_no) and project what they need; column pruning reaches the Parquet scan.
+
+Parsing is evaluated once per line.  Left alone, the optimizer pushes a filter
+such as ``value > 0`` below the projection that defines ``value`` and rewrites
+it in terms of the parsing expression, so every predicate would split and parse
+the line again.  ``with_columns_once`` computes the parsed columns in one
+projection and hands them on through a one-row generator, above which such
+predicates stay.  Everything remains in one whole-stage-codegen stage.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solstice.functions import parsing as P
@@ -20,6 +27,7 @@ DIRECT_MODELED = 9
 DIFFUSE_MODELED = 12
 MEASURED_GLOBAL = 15
 EXTRATERRESTRIAL = 4
+HOUR_FIELD = 1
 CLOUD_COVER = 21
 
 WINTER = (12, 1, 2)
@@ -29,40 +37,54 @@ SUMMER = (6, 7, 8)
 NOT_MEASURED = -9900.0
 
 
+def with_columns_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
+    """Add ``columns``, each evaluated once per row even when later filters use it."""
+    base = list(df.columns)
+    staged = df.select(*base, *[c.alias("_once_" + n) for n, c in columns.items()])
+    once = F.inline(F.array(F.struct(*[F.col("_once_" + n).alias(n) for n in columns])))
+    return staged.select(*base, once)
+
+
 def data_lines(lines: DataFrame) -> DataFrame:
     """Drop empty lines and header lines, wherever they sit in a file."""
     return lines.filter(P.is_data_line(F.col("line")))
 
 
-def with_fields(lines: DataFrame) -> DataFrame:
-    """Add ``fields``: the comma-split line with trailing empty fields removed."""
-    return lines.withColumn("fields", P.csv_fields(F.col("line")))
+def with_raw_fields(lines: DataFrame, indexes: Iterable[int]) -> DataFrame:
+    """Add ``f<i>``: the raw text of field ``i`` (null past the end), from one split per line."""
+    idx = sorted(set(indexes))
+    fields = P.csv_fields(F.col("line"), max(idx))
+    return with_columns_once(lines, {f"f{i}": P.field(fields, i) for i in idx})
 
 
-def with_measure(readings: DataFrame, column: int = GLOBAL_MODELED) -> DataFrame:
-    """Add ``value`` and ``data_error`` for measure ``column`` (needs ``fields``).
+def measure_columns(raw: Column) -> dict[str, Column]:
+    """``value`` and ``data_error`` for one raw field.
 
     An absent field (short line) is null without an error; a present field that
     is not a Java double is null with ``data_error`` set.  ``NaN`` is a value.
     """
-    raw = P.field(F.col("fields"), column)
-    ok = P.is_java_double(raw)
-    return readings.withColumn("value", F.when(ok, P.java_double(raw))).withColumn(
-        "data_error", raw.isNotNull() & ~ok
-    )
+    trimmed = P.java_trim(raw)
+    ok = trimmed.rlike(P.JAVA_FLOAT_LITERAL)
+    return {"value": F.when(ok, trimmed.try_cast("double")), "data_error": raw.isNotNull() & ~ok}
 
 
-def with_date(readings: DataFrame) -> DataFrame:
-    """Add ``date`` (lenient reading of field 0), ``month`` and ``date_error``."""
-    date = P.lenient_date(P.field(F.col("fields"), 0))
-    return (
-        readings.withColumn("date", date)
-        .withColumn("month", F.month("date"))
-        .withColumn("date_error", F.col("date").isNull())
-    )
+def with_measure(lines: DataFrame, column: int = GLOBAL_MODELED, keep: Iterable[int] = (0,)) -> DataFrame:
+    """Add ``value`` and ``data_error`` for field ``column``, plus raw fields ``keep`` as ``f<i>``."""
+    keep = sorted(set(keep))
+    fields = P.csv_fields(F.col("line"), max([column, *keep]))
+    raw = P.field(fields, column)
+    cols = measure_columns(raw)
+    cols.update({f"f{i}": P.field(fields, i) for i in keep})
+    return with_columns_once(lines, cols)
+
+
+def with_date(readings: DataFrame, text: str = "f0") -> DataFrame:
+    """Add ``date`` (lenient reading of ``text``), ``month`` and ``date_error``."""
+    dated = with_columns_once(readings, {"date": P.lenient_date(F.col(text))})
+    return dated.withColumn("month", F.month("date")).withColumn("date_error", F.col("date").isNull())
 
 
-def positive(value: F.Column) -> F.Column:
+def positive(value: Column) -> Column:
     """``value > 0`` with Java semantics: NaN is not positive (Spark sorts NaN highest)."""
     return (value > 0) & ~F.isnan(value)
 
@@ -76,14 +98,15 @@ def filter_months(readings: DataFrame, months: Iterable[int] = WINTER) -> DataFr
     return readings.filter(F.col("month").isin(*list(months)))
 
 
-def kept_readings(lines: DataFrame, column: int = GLOBAL_MODELED, months: Iterable[int] | None = WINTER) -> DataFrame:
-    """Data lines with a positive measure in ``months`` (all months when None).
+def kept_readings(lines: DataFrame, column: int = GLOBAL_MODELED, months: Iterable[int] | None = WINTER,
+                  keep: Iterable[int] = (0,)) -> DataFrame:
+    """Data lines with a positive measure in ``months`` (any readable month when None).
 
     The measure test runs before the date is read, so dates are parsed only for
-    lines that can count.
+    lines that can count.  Raw fields ``keep`` stay available as ``f<i>``.
     """
-    readings = with_measure(with_fields(data_lines(lines)), column)
-    readings = with_date(filter_positive(readings))
+    readings = filter_positive(with_measure(data_lines(lines), column, keep=[0, *keep]))
+    readings = with_date(readings)
     if months is None:
         return readings.filter(F.col("month").isNotNull())
     return filter_months(readings, months)

@@ -35,12 +35,12 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 def clearness_by_month(lines: DataFrame) -> DataFrame:
     """Modeled global over extraterrestrial radiation per (station, year, month), daylight only."""
-    fields = R.with_fields(R.data_lines(lines))
-    etr = P.java_double(P.field(F.col("fields"), R.EXTRATERRESTRIAL))
-    glo = P.java_double(P.field(F.col("fields"), R.GLOBAL_MODELED))
-    usable = fields.select("station_id", "year", "fields", etr.alias("etr"), glo.alias("glo")).filter(
-        _finite(F.col("etr")) & _finite(F.col("glo")) & (F.col("etr") > 0) & (F.col("glo") >= 0)
-    )
+    raw = R.with_raw_fields(R.data_lines(lines), [0, R.EXTRATERRESTRIAL, R.GLOBAL_MODELED])
+    numbers = R.with_columns_once(raw, {
+        "etr": P.java_double(F.col(f"f{R.EXTRATERRESTRIAL}")),
+        "glo": P.java_double(F.col(f"f{R.GLOBAL_MODELED}")),
+    })
+    usable = numbers.filter(_finite(F.col("etr")) & _finite(F.col("glo")) & (F.col("etr") > 0) & (F.col("glo") >= 0))
     dated = R.with_date(usable).filter(F.col("month").isNotNull())
     return dated.groupBy("station_id", "year", F.col("month").cast("int").alias("month")).agg(
         (F.sum("glo") / F.sum("etr")).alias("clearness"), F.count(F.lit(1)).alias("hours")
@@ -49,9 +49,9 @@ def clearness_by_month(lines: DataFrame) -> DataFrame:
 
 def cloud_cover_by_month(lines: DataFrame) -> DataFrame:
     """Mean total cloud cover (tenths, 0-10) per (station, year, month)."""
-    fields = R.with_fields(R.data_lines(lines))
-    tenths = P.java_integer(P.field(F.col("fields"), R.CLOUD_COVER), "int")
-    usable = fields.withColumn("tenths", tenths).filter(F.col("tenths").between(0, 10))
+    raw = R.with_raw_fields(R.data_lines(lines), [0, R.CLOUD_COVER])
+    tenths = R.with_columns_once(raw, {"tenths": P.java_integer(F.col(f"f{R.CLOUD_COVER}"), "int")})
+    usable = tenths.filter(F.col("tenths").between(0, 10))
     dated = R.with_date(usable).filter(F.col("month").isNotNull())
     return dated.groupBy("station_id", "year", F.col("month").cast("int").alias("month")).agg(
         F.avg("tenths").alias("mean_tenths"), F.count(F.lit(1)).alias("hours")
@@ -60,13 +60,12 @@ def cloud_cover_by_month(lines: DataFrame) -> DataFrame:
 
 def measured_vs_modeled(lines: DataFrame) -> DataFrame:
     """Per (station, year): pairs of measured and modeled global radiation and their mean gaps."""
-    fields = R.with_fields(R.data_lines(lines))
-    modeled = P.java_double(P.field(F.col("fields"), R.GLOBAL_MODELED))
-    measured = P.java_double(P.field(F.col("fields"), R.MEASURED_GLOBAL))
-    pairs = fields.select("station_id", "year", (measured - modeled).alias("diff"), modeled.alias("m"),
-                          measured.alias("s")).filter(
-        _finite(F.col("m")) & _finite(F.col("s")) & (F.col("s") != F.lit(R.NOT_MEASURED))
-    )
+    raw = R.with_raw_fields(R.data_lines(lines), [R.GLOBAL_MODELED, R.MEASURED_GLOBAL])
+    pairs = R.with_columns_once(raw, {
+        "m": P.java_double(F.col(f"f{R.GLOBAL_MODELED}")),
+        "s": P.java_double(F.col(f"f{R.MEASURED_GLOBAL}")),
+    }).filter(_finite(F.col("m")) & _finite(F.col("s")) & (F.col("s") != F.lit(R.NOT_MEASURED)))
+    diff = F.col("s") - F.col("m")
     return pairs.groupBy("station_id", "year").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("diff").alias("mean_diff"), F.avg(F.abs("diff")).alias("mean_abs_diff")
+        F.count(F.lit(1)).alias("n"), F.avg(diff).alias("mean_diff"), F.avg(F.abs(diff)).alias("mean_abs_diff")
     )

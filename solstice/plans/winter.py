@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solstice.functions.formatting import result_text
+from solstice.functions.parsing import leading_int
 from solstice.operators import aggregates as A
 from solstice.operators import readings as R
 from solstice.operators import stations as S
@@ -137,8 +138,6 @@ def winter_value_quantiles(lines: DataFrame, stations: DataFrame, accuracy: int
 
 def hourly_winter_profile(lines: DataFrame, stations: DataFrame) -> DataFrame:
     """Average kept winter value by hour of day (field 1, before ':') per eligible station."""
-    from solstice.functions.parsing import field, leading_int
-
-    kept = R.kept_readings(S.keep_stations(lines, S.eligible_stations(stations)))
-    hourly = kept.withColumn("hour", leading_int(field(F.col("fields"), 1))).filter(F.col("hour").isNotNull())
+    kept = R.kept_readings(S.keep_stations(lines, S.eligible_stations(stations)), keep=[R.HOUR_FIELD])
+    hourly = kept.withColumn("hour", leading_int(F.col(f"f{R.HOUR_FIELD}"))).filter(F.col("hour").isNotNull())
     return hourly.groupBy("station_id", "hour").agg(F.avg("value").alias("mean"), F.count("value").alias("n"))
