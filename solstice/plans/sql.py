@@ -311,12 +311,13 @@ ORDER BY r.station_id, r.year, r.line_no, r.ingested_at ASC NULLS LAST, r.line""
 
 REBUILD_STATION_FILES_SQL = """
 WITH uniq AS (
-  SELECT DISTINCT ON (source, line_no) source, line_no, station_id, year, line FROM reading_lines
+  SELECT DISTINCT ON (source, line_no) source, line_no, line FROM reading_lines
   ORDER BY source, line_no, ingested_at ASC NULLS LAST, line
-)
-SELECT source, min(station_id) AS station_id, min(year) AS year,
-  string_agg(line || chr(10), '' ORDER BY line_no) AS text, count(*) AS lines
-FROM uniq GROUP BY source"""
+),
+keys AS (SELECT source, min(station_id) AS station_id, min(year) AS year FROM reading_lines GROUP BY source)
+SELECT u.source, k.station_id, k.year,
+  string_agg(u.line || chr(10), '' ORDER BY u.line_no) AS text, count(*) AS lines
+FROM uniq u JOIN keys k USING (source) GROUP BY u.source, k.station_id, k.year"""
 
 DUPLICATE_STATION_YEARS_SQL = """
 SELECT station_id, year, count(DISTINCT source) AS n_sources, list_sort(list(DISTINCT source)) AS sources
