@@ -10,13 +10,26 @@ what they wrote, read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from solstice.functions.formatting import station_text as render_station
 from solstice.operators import readings as R
 from solstice.operators import stations as S
+from solstice.plans import climate as C
+from solstice.plans import downloads as D
+from solstice.plans import ingest as I
+from solstice.plans import quality as Q
+from solstice.plans import results
+from solstice.plans import store as SP
 from solstice.plans import winter as W
-from solstice.sources import stations as ST
 from solstice.session import run_dir
+from solstice.sources import archives as A
+from solstice.sources import pages as PG
+from solstice.sources import stations as ST
+from solstice.sources import store as io
 from solstice.sources import tables as T
+from solstice.streaming import sinks
+from solstice.streaming import store_streams as SS
 
 
 def _stations(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,15 +65,11 @@ def station_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def station_text(spark: SparkSession, folder: str) -> DataFrame:
     """Each station rendered as the comma-joined text the result files print."""
-    from solstice.functions.formatting import station_text as text
-
-    return _stations(spark, folder).select("station_id", text().alias("text"))
+    return _stations(spark, folder).select("station_id", render_station().alias("text"))
 
 
 def stations_by_state_class(spark: SparkSession, folder: str) -> DataFrame:
     """Station counts per (state, class), and how many of them are eligible."""
-    from pyspark.sql import functions as F
-
     st = _stations(spark, folder)
     return st.groupBy("state", "classification").agg(
         F.count(F.lit(1)).alias("stations"), F.count_if(S.is_eligible()).alias("eligible")
@@ -147,22 +156,16 @@ def hourly_winter_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def reading_values(spark: SparkSession, folder: str) -> DataFrame:
     """Every data line typed: measure value, month and error flags."""
-    from solstice.plans import quality as Q
-
     return Q.reading_values(_lines(spark, folder))
 
 
 def quality_counters(spark: SparkSession, folder: str) -> DataFrame:
     """Ignored station files, measure parse errors and date parse errors of the winter job."""
-    from solstice.plans import quality as Q
-
     return Q.quality_counters(_lines(spark, folder), _stations(spark, folder))
 
 
 def parse_error_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of eligible data lines whose measure is not a number, written as a table."""
-    from solstice.plans import quality as Q
-
     out = run_dir(spark, "parse_error_lines")
     Q.parse_error_lines(_lines(spark, folder), _stations(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
@@ -170,8 +173,6 @@ def parse_error_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def date_error_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Quarantine of eligible, positive data lines whose date cannot be read, written as a table."""
-    from solstice.plans import quality as Q
-
     out = run_dir(spark, "date_error_lines")
     Q.date_error_lines(_lines(spark, folder), _stations(spark, folder)).write.parquet(out)
     return spark.read.parquet(out)
@@ -179,22 +180,16 @@ def date_error_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def ignored_files(spark: SparkSession, folder: str) -> DataFrame:
     """Stored files the winter job skips, with the reason."""
-    from solstice.plans import quality as Q
-
     return Q.ignored_files(_lines(spark, folder), _stations(spark, folder))
 
 
 def unknown_station_ids(spark: SparkSession, folder: str) -> DataFrame:
     """Store station ids missing from the metadata file, with their volume."""
-    from solstice.plans import quality as Q
-
     return Q.unknown_station_ids(_lines(spark, folder), _stations(spark, folder))
 
 
 def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """Completeness of every stored file."""
-    from solstice.plans import quality as Q
-
     return Q.station_year_coverage(_lines(spark, folder))
 
 
@@ -203,36 +198,26 @@ def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
 
 def monthly_station_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Positive modeled global sum and count per station, file year and month."""
-    from solstice.plans import climate as C
-
     return C.monthly_station_totals(_lines(spark, folder))
 
 
 def daily_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Daily radiation energy per station and calendar date."""
-    from solstice.plans import climate as C
-
     return C.daily_totals(_lines(spark, folder))
 
 
 def clearness_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly sky clearness per station."""
-    from solstice.plans import climate as C
-
     return C.clearness_by_month(_lines(spark, folder))
 
 
 def cloud_cover_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly mean cloud cover per station."""
-    from solstice.plans import climate as C
-
     return C.cloud_cover_by_month(_lines(spark, folder))
 
 
 def measured_vs_modeled(spark: SparkSession, folder: str) -> DataFrame:
     """Measured against modeled global radiation per station and year."""
-    from solstice.plans import climate as C
-
     return C.measured_vs_modeled(_lines(spark, folder))
 
 
@@ -241,9 +226,6 @@ def measured_vs_modeled(spark: SparkSession, folder: str) -> DataFrame:
 
 def export_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Write every data line as ``year<TAB>station,line`` text and return it read back."""
-    from solstice.plans import store as SP
-    from solstice.sources import store as io
-
     out = run_dir(spark, "export_by_year")
     SP.write_export_by_year(_lines(spark, folder), out)
     return io.read_keyed_text(spark, out, "year", "record")
@@ -251,8 +233,6 @@ def export_by_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def compact_store(spark: SparkSession, folder: str) -> DataFrame:
     """Rewrite the store into year partitions of bounded, station-sorted files; return it read back."""
-    from solstice.sources import store as io
-
     out = run_dir(spark, "compact_store") + "/store"
     io.write_store(_lines(spark, folder), out, io.DEFAULT_MAX_ROWS_PER_FILE)
     return io.read_store(spark, out)
@@ -260,9 +240,6 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def dedupe_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store with one source per station-year and no repeated rows; return it read back."""
-    from solstice.plans import store as SP
-    from solstice.sources import store as io
-
     out = run_dir(spark, "dedupe_store") + "/store"
     io.write_store(SP.dedupe_store(_lines(spark, folder)), out)
     return io.read_store(spark, out)
@@ -270,8 +247,6 @@ def dedupe_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def rebuild_station_files(spark: SparkSession, folder: str) -> DataFrame:
     """Write one text file per stored source under its year, and return each file's text."""
-    from solstice.plans import store as SP
-
     lines = _lines(spark, folder)
     SP.write_station_files(lines, run_dir(spark, "rebuild_station_files"))
     return SP.rebuild_station_files(lines)
@@ -279,29 +254,21 @@ def rebuild_station_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_station_years(spark: SparkSession, folder: str) -> DataFrame:
     """Station-years stored from more than one source file."""
-    from solstice.plans import store as SP
-
     return SP.duplicate_station_years(_lines(spark, folder))
 
 
 def store_year_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Files, stations, lines and data lines per year."""
-    from solstice.plans import store as SP
-
     return SP.store_year_counts(_lines(spark, folder))
 
 
 def late_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files loaded more than 180 days after the store's first load, or never dated."""
-    from solstice.plans import store as SP
-
     return SP.late_files(_lines(spark, folder))
 
 
 def approx_stations_per_year(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated number of distinct stations with data lines per year."""
-    from solstice.plans import store as SP
-
     return SP.approx_stations_per_year(_lines(spark, folder))
 
 
@@ -310,14 +277,10 @@ def approx_stations_per_year(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_value_by_year_text(spark: SparkSession, folder: str) -> DataFrame:
     """Write the winter maximum as ``year<TAB>text`` into 2 year-sorted parts; return it read back."""
-    from solstice.plans import results
-
     out = run_dir(spark, "max_value_by_year_text")
     results.run_max_value_by_year(
         spark, T.table_path(folder, T.STORE_TABLE), out, T.table_path(folder, T.STATION_TABLE), 2
     )
-    from solstice.sources import store as io
-
     return io.read_keyed_text(spark, out, "year", "text")
 
 
@@ -326,36 +289,25 @@ def max_value_by_year_text(spark: SparkSession, folder: str) -> DataFrame:
 
 def scan_archives(spark: SparkSession, folder: str) -> DataFrame:
     """Landed ``.tar.gz`` files an ingest would read, with their sizes."""
-    from solstice.sources import archives as A
-
     return A.scan_archives(T.archives(spark, folder))
 
 
 def archive_entries(spark: SparkSession, folder: str) -> DataFrame:
     """Every entry of the readable landed bundles, its key and whether ingest keeps it."""
-    from solstice.plans import ingest as I
-
     return I.archive_entries(T.archives(spark, folder))
 
 
 def archive_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Landed files with identical bytes under different paths."""
-    from solstice.plans import ingest as I
-
     return I.archive_duplicates(T.archives(spark, folder))
 
 
 def new_station_years(spark: SparkSession, folder: str) -> DataFrame:
     """Station-years in the readable bundles, marked as already stored or new."""
-    from solstice.plans import ingest as I
-
     return I.new_station_years(T.archives(spark, folder), _lines(spark, folder))
 
 
 def _ingest(spark: SparkSession, folder: str, job: str, on_corrupt: str) -> DataFrame:
-    from solstice.plans import ingest as I
-    from solstice.sources import store as io
-
     store = run_dir(spark, job) + "/store"
     I.ingest_archives(spark, T.archives(spark, folder), store, on_corrupt=on_corrupt)
     if not io.path_exists(spark, store):
@@ -375,9 +327,6 @@ def ingest_archives_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 
 def upsert_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed bundles into a copy of the store, replacing the station-years they carry."""
-    from solstice.plans import ingest as I
-    from solstice.sources import store as io
-
     out = run_dir(spark, "upsert_store") + "/store"
     io.write_store(I.upsert_store(_lines(spark, folder), T.archives(spark, folder)), out)
     return io.read_store(spark, out)
@@ -388,29 +337,21 @@ def upsert_store(spark: SparkSession, folder: str) -> DataFrame:
 
 def extract_links(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct archive links per index page."""
-    from solstice.sources import pages as PG
-
     return PG.extract_links(T.index_pages(spark, folder))
 
 
 def plan_downloads(spark: SparkSession, folder: str) -> DataFrame:
     """Archive links not yet landed (or landed empty), with the URL to fetch."""
-    from solstice.plans import downloads as D
-
     return D.plan_downloads(T.index_pages(spark, folder), T.landed_files(spark, folder))
 
 
 def landing_report(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the download folder against the linked archives."""
-    from solstice.plans import downloads as D
-
     return D.landing_report(T.index_pages(spark, folder), T.landed_files(spark, folder))
 
 
 def link_status(spark: SparkSession, folder: str) -> DataFrame:
     """Download state of every linked archive."""
-    from solstice.plans import downloads as D
-
     return D.link_status(T.index_pages(spark, folder), T.landed_files(spark, folder))
 
 
@@ -418,16 +359,11 @@ def link_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _store_stream(spark: SparkSession, folder: str):
-    from solstice.streaming import store_streams as SS
-
     return SS.read_store_stream(spark, T.table_path(folder, T.STORE_TABLE))
 
 
 def export_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the store into appended ``year<TAB>record`` text; return the text written."""
-    from solstice.sources import store as io
-    from solstice.streaming import store_streams as SS
-
     base = run_dir(spark, "export_by_year_stream")
     SS.start_export_stream(_store_stream(spark, folder), base + "/out", base + "/checkpoint").awaitTermination()
     return io.read_keyed_text(spark, base + "/out", "year", "record")
@@ -435,9 +371,6 @@ def export_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def max_value_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Keep the winter maximum current over the store read as a stream; return the latest result."""
-    from solstice.streaming import sinks
-    from solstice.streaming import store_streams as SS
-
     base = run_dir(spark, "max_value_by_year_stream")
     SS.start_winter_stream(
         _store_stream(spark, folder), _stations(spark, folder), base + "/result", base + "/checkpoint"
@@ -447,9 +380,6 @@ def max_value_by_year_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_counters_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Running quality counters over the store read as a stream; return the latest counters."""
-    from solstice.streaming import sinks
-    from solstice.streaming import store_streams as SS
-
     base = run_dir(spark, "quality_counters_stream")
     SS.start_counters_stream(
         _store_stream(spark, folder), _stations(spark, folder), base + "/result", base + "/checkpoint"
