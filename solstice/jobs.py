@@ -54,8 +54,14 @@ def eligible_stations(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def station_csv_rejects(spark: SparkSession, folder: str) -> DataFrame:
-    """Non-empty, non-header metadata lines that cannot be read as a station."""
-    return ST.station_rejects(T.station_lines(spark, folder))
+    """Quarantine the non-empty, non-header metadata lines that cannot be read as a station.
+
+    The rejects are written as their own table and returned from it;
+    ``sources.stations.station_rejects(..., fail_fast=True)`` stops a load instead.
+    """
+    out = run_dir(spark, "station_csv_rejects")
+    ST.station_rejects(T.station_lines(spark, folder)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 def station_revisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -328,7 +334,9 @@ def ingest_archives_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed bundles into a copy of the store, replacing the station-years they carry."""
     out = run_dir(spark, "upsert_store") + "/store"
-    io.write_store(I.upsert_store(_lines(spark, folder), T.archives(spark, folder)), out)
+    archives = T.archives(spark, folder)
+    io.write_store(I.upsert_store(_lines(spark, folder), archives), out,
+                   side_tables={"_rejects": I.rejected_archives(archives)})
     return io.read_store(spark, out)
 
 

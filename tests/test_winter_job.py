@@ -148,3 +148,18 @@ def test_text_job_fails_without_metadata(spark, scratch):
 
     with pytest.raises(FileNotFoundError):
         results.run_max_value_by_year(spark, scratch + "/none", scratch + "/out", scratch + "/missing.csv")
+
+
+def test_station_rejects_and_fail_fast(spark):
+    import pytest
+
+    lines = station_frame(spark, ["USAF,CLASS", STATION_ABILENE, "", "5,1,0,X,CO,N/A,1.0,1,1,1.0,1.0,1",
+                                  "6,1,0,X,CO,1.0,1.0,12.5,1,1.0,1.0,1", "7,1,0,A,B,CO,1.0,1.0,1,1,1.0,1.0,1",
+                                  "8,1,0,SHORT,CO,1.0,1.0"])
+    rejects = sorted(r["line_no"] for r in ST.station_rejects(lines).collect())
+    assert rejects == [4, 5, 6, 7]
+    with pytest.raises(Exception):
+        ST.station_rejects(lines, fail_fast=True).collect()
+    with pytest.raises(Exception):
+        ST.read_stations(lines, on_error="fail").collect()
+    assert ST.read_stations(lines).count() == 1
