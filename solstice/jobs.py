@@ -227,6 +227,16 @@ def measured_vs_modeled(spark: SparkSession, folder: str) -> DataFrame:
     return C.measured_vs_modeled(_lines(spark, folder))
 
 
+def station_daylight_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored and daylight hours per station and month, to find files missing daytime data."""
+    return C.station_daylight_hours(_lines(spark, folder))
+
+
+def glo_source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of readings per source flag of the modeled global value, per station and year."""
+    return C.glo_source_mix(_lines(spark, folder))
+
+
 # --- the store ----------------------------------------------------------------------
 
 

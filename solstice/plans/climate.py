@@ -14,6 +14,10 @@ from pyspark.sql import functions as F
 from solstice.functions import parsing as P
 from solstice.operators import readings as R
 
+# Solar zenith angle (degrees) and the source flag of the modeled global value.
+ZENITH = 2
+GLO_SOURCE = 8
+
 
 def _finite(c: F.Column) -> F.Column:
     return c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
@@ -69,3 +73,34 @@ def measured_vs_modeled(lines: DataFrame) -> DataFrame:
     return pairs.groupBy("station_id", "year").agg(
         F.count(F.lit(1)).alias("n"), F.avg(diff).alias("mean_diff"), F.avg(F.abs(diff)).alias("mean_abs_diff")
     )
+
+
+def station_daylight_hours(lines: DataFrame) -> DataFrame:
+    """Per (station, file year, month): hours stored and daylight hours (zenith below 90 degrees).
+
+    A month whose daylight share is far from the sun's is a sign of missing or
+    shifted daytime rows.  Lines without a readable date are out; a zenith that
+    is not a number counts as stored but not as daylight.
+    """
+    raw = R.with_raw_fields(R.data_lines(lines), [0, ZENITH])
+    zenith = R.with_columns_once(raw, {"zenith": P.java_double(F.col(f"f{ZENITH}"))})
+    dated = R.with_date(zenith).filter(F.col("month").isNotNull())
+    daylight = _finite(F.col("zenith")) & (F.col("zenith") < 90)
+    return dated.groupBy("station_id", "year", F.col("month").cast("int").alias("month")).agg(
+        F.count(F.lit(1)).alias("hours"), F.count_if(daylight).alias("daylight_hours")
+    ).withColumn("daylight_share", F.col("daylight_hours") / F.col("hours"))
+
+
+def glo_source_mix(lines: DataFrame) -> DataFrame:
+    """Per (station, file year, source flag of modeled global radiation): readings and their share.
+
+    The flag (field 8) tells how each hour's modeled value was produced; the
+    share shows which station-years rest on which kind of input.
+    """
+    raw = R.with_raw_fields(R.data_lines(lines), [GLO_SOURCE])
+    flags = R.with_columns_once(raw, {"flag": P.java_integer(F.col(f"f{GLO_SOURCE}"), "int")})
+    counts = flags.groupBy("station_id", "year", "flag").agg(F.count(F.lit(1)).alias("n"))
+    per_year = counts.groupBy("station_id", "year").agg(F.sum("n").alias("_all"))
+    return counts.join(per_year, ["station_id", "year"]).select(
+        "station_id", "year", "flag", "n", (F.col("n") / F.col("_all")).alias("share")
+    )

@@ -290,6 +290,18 @@ MEASURED_VS_MODELED_SQL = _with(readings_cte()) + f"""
 SELECT station_id, year, count(*) AS n, avg(s - m) AS mean_diff, avg(abs(s - m)) AS mean_abs_diff FROM pairs
 WHERE isfinite(m) AND isfinite(s) AND s <> -9900 GROUP BY station_id, year"""
 
+STATION_DAYLIGHT_HOURS_SQL = _with(readings_cte()) + f"""
+, z AS (SELECT station_id, year, month, {_double('f[3]')} AS zenith FROM typed WHERE month IS NOT NULL)
+SELECT station_id, year, month, count(*) AS hours,
+  count(*) FILTER (WHERE isfinite(zenith) AND zenith < 90) AS daylight_hours,
+  count(*) FILTER (WHERE isfinite(zenith) AND zenith < 90) / count(*) AS daylight_share
+FROM z GROUP BY station_id, year, month"""
+
+GLO_SOURCE_MIX_SQL = _with(readings_cte()) + f"""
+, flags AS (SELECT station_id, year, {_typed('f[9]', 'INTEGER', _INT)} AS flag FROM typed),
+counts AS (SELECT station_id, year, flag, count(*) AS n FROM flags GROUP BY ALL)
+SELECT station_id, year, flag, n, n / sum(n) OVER (PARTITION BY station_id, year) AS share FROM counts"""
+
 EXPORT_BY_YEAR_SQL = """
 SELECT year, CAST(station_id AS VARCHAR) || ',' || line AS record FROM reading_lines
 WHERE length(line) > 0 AND NOT starts_with(line, 'YYYY-MM-DD')"""
@@ -383,6 +395,8 @@ def oracle_queries() -> dict[str, str]:
         "clearness_by_month": CLEARNESS_BY_MONTH_SQL,
         "cloud_cover_by_month": CLOUD_COVER_BY_MONTH_SQL,
         "measured_vs_modeled": MEASURED_VS_MODELED_SQL,
+        "station_daylight_hours": STATION_DAYLIGHT_HOURS_SQL,
+        "glo_source_mix": GLO_SOURCE_MIX_SQL,
         "export_by_year": EXPORT_BY_YEAR_SQL,
         "compact_store": COMPACT_STORE_SQL,
         "dedupe_store": DEDUPE_STORE_SQL,
