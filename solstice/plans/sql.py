@@ -1,4 +1,4 @@
-"""Reference SQL for DuckDB that states what the jobs return, used to test them.
+"""DuckDB statements that restate what the jobs return, used to test them.
 
 Each constant is a complete query over the input tables registered as views
 under their own names (``reading_lines``, ``station_csv``, ``archives``,
@@ -361,8 +361,8 @@ SELECT list_sort(list(path)) AS paths, min(length) AS length FROM archives WHERE
 GROUP BY content, length HAVING count(*) >= 2"""
 
 
-def oracle_queries() -> dict[str, str]:
-    """Job name to reference SQL, for every job whose result SQL can state exactly."""
+def sql_statements() -> dict[str, str]:
+    """Job name to its DuckDB statement, for every job whose result SQL can state exactly."""
     return {
         "read_stations": READ_STATIONS_SQL,
         "eligible_stations": ELIGIBLE_STATIONS_SQL,

@@ -9,11 +9,11 @@ from solstice.plans import sql
 
 from .compare import assert_same_rows, duckdb_rows
 
-NAMES = sorted(sql.oracle_queries())
+NAMES = sorted(sql.sql_statements())
 
 
 @pytest.mark.parametrize("name", NAMES)
 def test_job_matches_sql(spark, medium_tables, name):
-    cols, rows = duckdb_rows(sql.oracle_queries()[name], medium_tables)
+    cols, rows = duckdb_rows(sql.sql_statements()[name], medium_tables)
     df = getattr(jobs, name)(spark, medium_tables)
     assert_same_rows(df, cols, rows)
