@@ -93,19 +93,44 @@ def java_integer(text: Column, spark_type: str) -> Column:
     return F.when(trimmed.rlike(JAVA_INTEGER_LITERAL), trimmed.try_cast(spark_type))
 
 
+def _all_digits(text: Column) -> Column:
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
+
+
+def _roll(y: Column, m: Column, d: Column) -> Column:
+    """Calendar arithmetic of a lenient date: January 1 of ``y``, plus m-1 months, plus d-1 days."""
+    start = F.make_date(y, F.lit(1), F.lit(1))
+    return F.date_add(F.add_months(start, m - 1), d - 1)
+
+
 def lenient_date(text: Column) -> Column:
     """Read ``text`` as a lenient ``yyyy-MM-dd`` date; null when it cannot be read.
 
     Day and month overflow carry into the next month and year, month 0 is the
     previous December and day 0 the previous month's last day, and anything
     after the day is ignored (``2005-01-05T00`` is 5 January).
+
+    Text starting with a plain ``dddd-dd-dd`` not followed by another digit is
+    read from fixed positions; only other text goes through the regular
+    expression, which gives the same date for plain text.
     """
+    eleventh = F.substring(text, 11, 1)
+    plain = (
+        (F.length(text) >= 10)
+        & (F.substring(text, 5, 1) == "-")
+        & (F.substring(text, 8, 1) == "-")
+        & _all_digits(F.substring(text, 1, 4))
+        & _all_digits(F.substring(text, 6, 2))
+        & _all_digits(F.substring(text, 9, 2))
+        & (F.translate(eleventh, "0123456789", "") == eleventh)
+    )
+    fast = _roll(F.substring(text, 1, 4).cast("int"), F.substring(text, 6, 2).cast("int"),
+                 F.substring(text, 9, 2).cast("int"))
     y = F.regexp_extract(text, LENIENT_YMD, 1)
     m = F.regexp_extract(text, LENIENT_YMD, 2)
     d = F.regexp_extract(text, LENIENT_YMD, 3)
-    start = F.make_date(y.cast("int"), F.lit(1), F.lit(1))
-    rolled = F.date_add(F.add_months(start, m.cast("int") - 1), d.cast("int") - 1)
-    return F.when(text.isNotNull() & (y != ""), rolled)
+    general = F.when(y != "", _roll(y.cast("int"), m.cast("int"), d.cast("int")))
+    return F.when(text.isNull(), F.lit(None).cast("date")).when(plain, fast).otherwise(general)
 
 
 def leading_int(text: Column, separator: str = ":") -> Column:

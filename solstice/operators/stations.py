@@ -22,16 +22,29 @@ LOWER_48 = (
 
 DEFAULT_MAX_CLASS = 2
 
-# Largest station table that is broadcast to every task.
-MAX_BROADCAST_ROWS = 2_000_000
+# Largest estimated size of a table broadcast to every task.
+MAX_BROADCAST_BYTES = 256 << 20
 
+# Bytes per value used to estimate a row's size (variable-width types at a typical width).
+_WIDTH = {"bigint": 8, "int": 4, "smallint": 2, "tinyint": 1, "double": 8, "float": 4, "boolean": 1,
+          "date": 4, "timestamp": 8, "timestamp_ntz": 8, "string": 24, "binary": 64}
 
-def bounded_broadcast(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
 
-    The check counts at most ``max_rows + 1`` rows, so it stays cheap even when
-    the answer is "too big".
+def estimated_row_bytes(df: DataFrame) -> int:
+    """A row's size estimated from the schema (plus a fixed per-row overhead)."""
+    return 16 + sum(_WIDTH.get(f.dataType.simpleString(), 64) for f in df.schema.fields)
+
+
+def bounded_broadcast(df: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """``broadcast(df)`` when its estimated size is at most ``max_bytes``, else ``df`` unchanged.
+
+    The row count is checked with a limit one past the bound, so the check stays
+    cheap even when the answer is "too big"; above the bound the join is left
+    to the planner (a shuffle join, or a broadcast if adaptive execution finds
+    the side small after all).  A key-only table (8 bytes per id) can hold tens
+    of millions of stations before it stops being broadcast.
     """
+    max_rows = max(1, max_bytes // estimated_row_bytes(df))
     n = df.limit(max_rows + 1).count()
     return F.broadcast(df) if n <= max_rows else df
 

@@ -30,3 +30,13 @@ def test_line_is_parsed_once(spark, small_tables):
     assert filters
     # Predicates test parsed columns; the parsing itself happens once, in a projection.
     assert not any("NaN|Infinity" in line or "regexp_extract" in line for line in filters)
+
+
+def test_broadcast_only_below_the_size_bound(spark):
+    from solstice.operators import stations as S
+
+    ids = spark.range(100).withColumnRenamed("id", "station_id")
+    hinted = S.bounded_broadcast(ids)
+    too_big = S.bounded_broadcast(ids, max_bytes=10 * S.estimated_row_bytes(ids))
+    assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
+    assert "broadcast" not in too_big._jdf.queryExecution().logical().toString().lower()
