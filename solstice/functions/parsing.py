@@ -45,6 +45,10 @@ LENIENT_YMD = r"^[ \t]*(\d{1,4})-[ \t]*(-?\d{1,4})-[ \t]*(-?\d{1,4})(?!\d)"
 HEADER_PREFIX = "YYYY-MM-DD"
 
 
+def _all_digits(text: Column) -> Column:
+    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
+
+
 def java_trim(col: Column) -> Column:
     """Strip leading and trailing characters up to U+0020, like ``String.trim``."""
     return F.trim(col, F.lit(JAVA_BLANKS))
@@ -67,9 +71,14 @@ def field(fields: Column, index: int) -> Column:
     return F.get(fields, index)
 
 
+def is_float_literal(trimmed: Column) -> Column:
+    """True when already-trimmed text is a Java float literal; plain digit strings skip the regex."""
+    return _all_digits(trimmed) | trimmed.rlike(JAVA_FLOAT_LITERAL)
+
+
 def is_java_double(text: Column) -> Column:
     """True when ``text`` (after Java trimming) is a valid Java double literal."""
-    return java_trim(text).rlike(JAVA_FLOAT_LITERAL)
+    return is_float_literal(java_trim(text))
 
 
 def java_double(text: Column) -> Column:
@@ -78,7 +87,7 @@ def java_double(text: Column) -> Column:
     ``NaN`` stays ``NaN``; ``1e400`` overflows to ``Infinity`` as in Java.
     """
     trimmed = java_trim(text)
-    return F.when(trimmed.rlike(JAVA_FLOAT_LITERAL), trimmed.try_cast("double"))
+    return F.when(is_float_literal(trimmed), trimmed.try_cast("double"))
 
 
 def java_float(text: Column) -> Column:
@@ -93,10 +102,6 @@ def java_integer(text: Column, spark_type: str) -> Column:
     return F.when(trimmed.rlike(JAVA_INTEGER_LITERAL), trimmed.try_cast(spark_type))
 
 
-def _all_digits(text: Column) -> Column:
-    return (F.length(text) > 0) & (F.translate(text, "0123456789", "") == "")
-
-
 def _roll(y: Column, m: Column, d: Column) -> Column:
     """Calendar arithmetic of a lenient date: January 1 of ``y``, plus m-1 months, plus d-1 days."""
     start = F.make_date(y, F.lit(1), F.lit(1))

@@ -64,7 +64,7 @@ def measure_columns(raw: Column) -> dict[str, Column]:
     is not a Java double is null with ``data_error`` set.  ``NaN`` is a value.
     """
     trimmed = P.java_trim(raw)
-    ok = trimmed.rlike(P.JAVA_FLOAT_LITERAL)
+    ok = P.is_float_literal(trimmed)
     return {"value": F.when(ok, trimmed.try_cast("double")), "data_error": raw.isNotNull() & ~ok}
 
 
