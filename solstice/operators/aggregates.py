@@ -41,3 +41,11 @@ def rank_per_group(totals: DataFrame, group: str = "year", k: int | None = None)
     if k is not None:
         ranked = ranked.filter(F.col("rank") <= k)
     return ranked
+
+
+def merge_totals(totals: DataFrame) -> DataFrame:
+    """Add up partial totals (e.g. one per stored file) into one total per (year, station_id).
+
+    Every partial counts, so a station-year stored from two archives counts twice.
+    """
+    return totals.groupBy("year", "station_id").agg(F.sum("total").alias("total"))

@@ -163,3 +163,14 @@ def test_station_rejects_and_fail_fast(spark):
     with pytest.raises(Exception):
         ST.read_stations(lines, on_error="fail").collect()
     assert ST.read_stations(lines).count() == 1
+
+
+def test_file_partials_merge_into_the_station_year_totals(spark):
+    lines = store_frame(spark, {
+        (690190, 2005, "a.tar.gz!a/690190_2005.csv"): [reading("2005-01-02", "10"), reading("2005-02-02", "1")],
+        (690190, 2005, "b.tar.gz!b/690190_2005.csv"): [reading("2005-12-02", "4")],
+    })
+    per_file = W.seasonal_totals(lines, _stations(spark), by_source=True)
+    assert sorted((r["source"][0], r["total"], r["n"]) for r in per_file.collect()) == [("a", 11.0, 2), ("b", 4.0, 1)]
+    merged = A.merge_totals(per_file).collect()
+    assert [(r["year"], r["station_id"], r["total"]) for r in merged] == [(2005, 690190, 15.0)]
