@@ -153,6 +153,9 @@ FROM ranked r JOIN stations s USING (station_id)
 WHERE rk = 1"""
 
 
+KEPT_WINTER_VALUES_SQL = _with(STATIONS_CTE, readings_cte(), _kept(WINTER)) + """
+SELECT station_id, year, value FROM kept"""
+
 READ_STATIONS_SQL = _with(STATIONS_CTE) + f"\nSELECT {STATION_COLUMNS} FROM stations"
 
 ELIGIBLE_STATIONS_SQL = _with(STATIONS_CTE) + f"\nSELECT {STATION_COLUMNS} FROM eligible"
