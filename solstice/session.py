@@ -44,9 +44,11 @@ def shared_dir(spark: SparkSession) -> str:
     temporary folder, which is then set as its checkpoint folder too.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
+    sc = spark.sparkContext
     if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
         return configured.rstrip("/")
-    sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         # setCheckpointDir appends a unique child folder; its parent is ours.
