@@ -36,7 +36,7 @@ def latest_batch(spark: SparkSession, root: str) -> str | None:
     """The newest committed batch folder under ``root``, or None."""
     if not io.path_exists(spark, root):
         return None
-    fs, p = io._hadoop_path(spark, root)
+    fs, p = io.hadoop_path(spark, root)
     names = sorted(
         s.getPath().getName() for s in fs.listStatus(p)
         if s.isDirectory() and s.getPath().getName().startswith(_PREFIX)

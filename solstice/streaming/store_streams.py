@@ -37,7 +37,7 @@ def read_store_stream(spark: SparkSession, path: str, max_files_per_trigger: int
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, p = io._hadoop_path(spark, path)
+    fs, p = io.hadoop_path(spark, path)
     if fs.getFileStatus(p).isFile():
         # A single-file table: stream its folder, restricted to that file name.
         return reader.option("pathGlobFilter", p.getName()).parquet(p.getParent().toString())
