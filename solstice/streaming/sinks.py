@@ -9,6 +9,8 @@ batch, so they always see a complete result table.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from solstice.sources import store as io
@@ -26,7 +28,7 @@ def write_batch_result(df: DataFrame, root: str, batch_id: int) -> bool:
     target = batch_folder(root, batch_id)
     if io.path_exists(spark, target):
         return False
-    staged = f"{root.rstrip('/')}/_staging-{batch_id:012d}-{__import__('uuid').uuid4().hex[:8]}"
+    staged = f"{root.rstrip('/')}/_staging-{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     df.write.mode("errorifexists").parquet(staged)
     io.replace_folder(spark, staged, target)
     return True
