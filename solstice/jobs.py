@@ -147,6 +147,11 @@ def state_year_winter_totals(spark: SparkSession, folder: str) -> DataFrame:
     return W.state_year_totals(_lines(spark, folder), _stations(spark, folder))
 
 
+def winter_total_bounds(spark: SparkSession, folder: str) -> DataFrame:
+    """Each year's winner and runner-up with uncertainty bounds, and whether the win is clear."""
+    return W.winter_total_bounds(_lines(spark, folder), _stations(spark, folder))
+
+
 def winter_value_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate median and 90th percentile of kept winter readings per station."""
     return W.winter_value_quantiles(_lines(spark, folder), _stations(spark, folder))

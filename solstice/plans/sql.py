@@ -217,6 +217,26 @@ STATE_YEAR_WINTER_TOTALS_SQL = _totals_sql() + """
 SELECT s.state, t.year, sum(t.total) AS total, count(DISTINCT t.station_id) AS stations
 FROM totals t JOIN stations s USING (station_id) GROUP BY s.state, t.year"""
 
+WINTER_TOTAL_BOUNDS_SQL = _with(STATIONS_CTE, readings_cte(), _kept(WINTER)) + f"""
+, unc AS (SELECT *, {_double('f[8]')} AS u FROM kept),
+totals AS (
+  SELECT year, station_id, sum(value) AS total,
+    sum(value * (1 - CASE WHEN u IS NOT NULL AND NOT isnan(u) THEN u / 100 ELSE 0 END)) AS low,
+    sum(value * (1 + CASE WHEN u IS NOT NULL AND NOT isnan(u) THEN u / 100 ELSE 0 END)) AS high,
+    count(*) FILTER (WHERE u IS NULL OR isnan(u)) AS unbounded
+  FROM unc GROUP BY year, station_id
+),
+ranked AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY total DESC, station_id) AS rk FROM totals),
+g AS (
+  SELECT year,
+    max(station_id) FILTER (WHERE rk = 1) AS winner, max(total) FILTER (WHERE rk = 1) AS winner_total,
+    max(low) FILTER (WHERE rk = 1) AS winner_low, max(unbounded) FILTER (WHERE rk = 1) AS winner_unbounded,
+    max(station_id) FILTER (WHERE rk = 2) AS runner_up, max(total) FILTER (WHERE rk = 2) AS runner_up_total,
+    max(high) FILTER (WHERE rk = 2) AS runner_up_high
+  FROM ranked WHERE rk <= 2 GROUP BY year
+)
+SELECT *, runner_up IS NULL OR winner_low > runner_up_high AS clear FROM g"""
+
 HOURLY_WINTER_PROFILE_SQL = _with(STATIONS_CTE, readings_cte(), _kept(WINTER)) + r"""
 , hourly AS (
   SELECT *, TRY_CAST(regexp_extract(f[2], '^[\x00-\x20]*([+-]?\d+)[\x00-\x20]*:', 1) AS INTEGER) AS hour FROM kept
@@ -386,6 +406,7 @@ def sql_statements() -> dict[str, str]:
         "winner_counts": WINNER_COUNTS_SQL,
         "state_year_winter_totals": STATE_YEAR_WINTER_TOTALS_SQL,
         "hourly_winter_profile": HOURLY_WINTER_PROFILE_SQL,
+        "winter_total_bounds": WINTER_TOTAL_BOUNDS_SQL,
         "reading_values": READING_VALUES_SQL,
         "quality_counters": QUALITY_COUNTERS_SQL,
         "parse_error_lines": PARSE_ERROR_LINES_SQL,

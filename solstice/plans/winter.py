@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from solstice.functions.formatting import result_text
-from solstice.functions.parsing import leading_int
+from solstice.functions.parsing import java_double, leading_int
 from solstice.operators import aggregates as A
 from solstice.operators import readings as R
 from solstice.operators import stations as S
@@ -141,3 +141,41 @@ def hourly_winter_profile(lines: DataFrame, stations: DataFrame) -> DataFrame:
     kept = R.kept_readings(S.keep_stations(lines, S.eligible_stations(stations)), keep=[R.HOUR_FIELD])
     hourly = kept.withColumn("hour", leading_int(F.col(f"f{R.HOUR_FIELD}"))).filter(F.col("hour").isNotNull())
     return hourly.groupBy("station_id", "hour").agg(F.avg("value").alias("mean"), F.count("value").alias("n"))
+
+
+# Uncertainty (percent) of the modeled global value.
+GLOBAL_UNCERTAINTY = 7
+
+
+def winter_total_bounds(lines: DataFrame, stations: DataFrame) -> DataFrame:
+    """Per year: winner and runner-up with totals bounded by each reading's uncertainty percent.
+
+    A kept reading ``v`` with uncertainty ``u`` percent (field 7) lies in
+    ``v * (1 - u/100) .. v * (1 + u/100)``; a reading without a readable
+    uncertainty is taken as exact and counted in ``unbounded``.  ``clear`` says
+    whether the winner's low bound is above the runner-up's high bound (true
+    when there is no runner-up).
+    """
+    kept = R.kept_readings(S.keep_stations(lines, S.eligible_stations(stations)), keep=[GLOBAL_UNCERTAINTY])
+    unc = java_double(F.col(f"f{GLOBAL_UNCERTAINTY}"))
+    known = unc.isNotNull() & ~F.isnan(unc)
+    share = F.when(known, unc / 100).otherwise(F.lit(0.0))
+    totals = kept.groupBy("year", "station_id").agg(
+        F.sum("value").alias("total"),
+        F.sum(F.col("value") * (1 - share)).alias("low"),
+        F.sum(F.col("value") * (1 + share)).alias("high"),
+        F.count_if(~known).alias("unbounded"),
+    )
+    ranked = A.rank_per_group(totals, "year", 2)
+    first, second = F.col("rank") == 1, F.col("rank") == 2
+    g = ranked.groupBy("year").agg(
+        F.max(F.when(first, F.col("station_id"))).alias("winner"),
+        F.max(F.when(first, F.col("total"))).alias("winner_total"),
+        F.max(F.when(first, F.col("low"))).alias("winner_low"),
+        F.max(F.when(first, F.col("unbounded"))).alias("winner_unbounded"),
+        F.max(F.when(second, F.col("station_id"))).alias("runner_up"),
+        F.max(F.when(second, F.col("total"))).alias("runner_up_total"),
+        F.max(F.when(second, F.col("high"))).alias("runner_up_high"),
+    )
+    clear = F.col("runner_up").isNull() | (F.col("winner_low") > F.col("runner_up_high"))
+    return g.withColumn("clear", clear)
