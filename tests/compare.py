@@ -6,7 +6,6 @@ import datetime
 import math
 
 import duckdb
-import pandas as pd
 
 
 def _norm(v):
