@@ -262,7 +262,7 @@ def compact_store(spark: SparkSession, folder: str) -> DataFrame:
 def dedupe_store(spark: SparkSession, folder: str) -> DataFrame:
     """Write the store with one source per station-year and no repeated rows; return it read back."""
     out = run_dir(spark, "dedupe_store") + "/store"
-    io.write_store(SP.dedupe_store(_lines(spark, folder)), out, layout=False)
+    io.write_store(SP.dedupe_store(_lines(spark, folder)), out, layout=None)
     return io.read_store(spark, out)
 
 
