@@ -40,3 +40,27 @@ def test_broadcast_only_below_the_size_bound(spark):
     too_big = S.bounded_broadcast(ids, max_bytes=10 * S.estimated_row_bytes(ids))
     assert "broadcast" in hinted._jdf.queryExecution().logical().toString().lower()
     assert "broadcast" not in too_big._jdf.queryExecution().logical().toString().lower()
+
+
+def test_top_k_limits_each_group_before_the_shuffle(spark, small_tables):
+    plan = _plan(jobs.top_stations_per_year(spark, small_tables))
+    assert "WindowGroupLimit" in plan
+
+
+def test_dedupe_shuffles_the_lines_once(spark, small_tables):
+    from solstice.plans import store as SP
+    from solstice.sources import tables as T
+
+    plan = _plan(SP.dedupe_store(T.store_lines(spark, small_tables)))
+    # One range exchange carries the lines; the other exchanges carry per-file and per-station-year rows.
+    assert plan.count("rangepartitioning") == 1
+    line_keys = "hashpartitioning(year#"
+    assert line_keys not in plan
+
+
+def test_store_rewrite_is_laid_out_by_key_range(spark, small_tables):
+    from solstice.sources import store as io
+    from solstice.sources import tables as T
+
+    plan = _plan(io.layout_store(T.store_lines(spark, small_tables)))
+    assert "rangepartitioning(year" in plan
