@@ -13,7 +13,7 @@ cheap aggregate over one modest table; downstream joins broadcast the result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solstice.functions.parsing import java_float, java_integer
@@ -28,15 +28,25 @@ _DECIMAL_FIELDS = {5: "latitude", 6: "longitude", 9: "ish_latitude", 10: "ish_lo
 
 
 def read_station_file(spark: SparkSession, path: str) -> DataFrame:
-    """Read a metadata CSV file as (line_no, line) rows, numbered from 1.
+    """Read a metadata CSV file as (line_no, line) rows, numbered from 1 in file order.
 
-    The file is read whole so line order is exact; it fails if the file is
-    missing, as a job without station metadata cannot run.
+    The file is read in splits like any text file.  Line numbers are exact: each
+    split's rows are counted (one small row per split), the counts give each
+    split's first line number, and a row's position within its split comes
+    from its monotonically increasing id.  A missing file fails the read, as a
+    job without station metadata cannot run.
     """
-    whole = spark.read.text(path, wholetext=True)
-    return whole.select(
-        F.posexplode(F.split(F.regexp_replace("value", r"(\r\n|\r|\n)$", ""), r"\r\n|\r|\n", -1))
-    ).select((F.col("pos") + 1).cast("bigint").alias("line_no"), F.col("col").alias("line"))
+    raw = spark.read.text(path).select(
+        F.spark_partition_id().alias("_split"), F.monotonically_increasing_id().alias("_id"), F.col("value")
+    )
+    splits = raw.groupBy("_split").agg(F.count(F.lit(1)).alias("_n"), F.min("_id").alias("_first"))
+    before = F.sum("_n").over(Window.orderBy("_split").rowsBetween(Window.unboundedPreceding, -1))
+    offsets = splits.select("_split", "_first", F.coalesce(before, F.lit(0)).alias("_before"))
+    numbered = raw.join(F.broadcast(offsets), "_split")
+    return numbered.select(
+        (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("bigint").alias("line_no"),
+        F.col("value").alias("line"),
+    )
 
 
 def candidate_lines(lines: DataFrame) -> DataFrame:
@@ -120,8 +130,9 @@ def station_revisions(lines: DataFrame) -> DataFrame:
     """
     good = parse_station_lines(lines).filter("valid")
     aggs = [F.count(F.lit(1)).alias("n_lines"), F.max("line_no").alias("winning_line_no")]
-    # Float fields are compared by their exact 32-bit value; booleans and text as-is.
-    aggs += [(F.count_distinct(F.col(n)) > 1).alias("_d_" + n) for n in _REVISABLE]
+    # Values differ exactly when their minimum and maximum differ (floats compare as exact 32-bit
+    # values); unlike distinct counts this needs no expansion of the rows per field.
+    aggs += [(F.min(n) != F.max(n)).alias("_d_" + n) for n in _REVISABLE]
     grouped = good.groupBy("station_id").agg(*aggs).filter(F.col("n_lines") >= 2)
     changed = F.filter(
         F.array(*[F.when(F.col("_d_" + n), F.lit(n)) for n in _REVISABLE]), lambda x: x.isNotNull()

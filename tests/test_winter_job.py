@@ -174,3 +174,29 @@ def test_file_partials_merge_into_the_station_year_totals(spark):
     assert sorted((r["source"][0], r["total"], r["n"]) for r in per_file.collect()) == [("a", 11.0, 2), ("b", 4.0, 1)]
     merged = A.merge_totals(per_file).collect()
     assert [(r["year"], r["station_id"], r["total"]) for r in merged] == [(2005, 690190, 15.0)]
+
+
+def test_station_file_lines_are_numbered_in_file_order_across_splits(spark, scratch):
+    lines = ["USAF,CLASS"] + [f"{i},1,0,S{i},CO,1.0,1.0,1,1,1.0,1.0,1" for i in range(1, 400)] + ["", "tail"]
+    path = scratch + "/stations.csv"
+    with open(path, "w", newline="") as fh:
+        fh.write("\r\n".join(lines) + "\r\n")
+    old = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2048")
+    try:
+        df = ST.read_station_file(spark, path)
+        assert df.rdd.getNumPartitions() > 1
+        got = sorted((r["line_no"], r["line"]) for r in df.collect())
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", old)
+    assert got == list(enumerate(lines, start=1))
+
+
+def test_station_revisions_list_changed_fields_in_file_order(spark):
+    lines = station_frame(spark, [
+        "5,3,0,OLD,CO,1.0,1.0,1,1,1.0,1.0,1", "6,1,0,SAME,CO,1.0,1.0,1,1,1.0,1.0,1",
+        "5,1,1,NEW,CO,1.0,2.5,1,1,1.0,1.0,1", "6,1,0,SAME,CO,1.0,1.0,1,1,1.0,1.0,1", "7,1,0,ONCE,CO,1,1,1,1,1,1,1",
+    ])
+    got = {r["station_id"]: (r["n_lines"], r["winning_line_no"], r["changed"])
+           for r in ST.station_revisions(lines).collect()}
+    assert got == {5: (2, 3, ["classification", "solar", "name", "longitude"]), 6: (2, 4, [])}
