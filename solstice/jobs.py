@@ -242,6 +242,11 @@ def glo_source_mix(spark: SparkSession, folder: str) -> DataFrame:
     return C.glo_source_mix(_lines(spark, folder))
 
 
+def solar_noon_offset(spark: SparkSession, folder: str) -> DataFrame:
+    """Peak hour of mean global radiation per station and its offset from noon."""
+    return C.solar_noon_offset(_lines(spark, folder))
+
+
 # --- the store ----------------------------------------------------------------------
 
 

@@ -104,3 +104,25 @@ def glo_source_mix(lines: DataFrame) -> DataFrame:
     return counts.join(per_year, ["station_id", "year"]).select(
         "station_id", "year", "flag", "n", (F.col("n") / F.col("_all")).alias("share")
     )
+
+
+def solar_noon_offset(lines: DataFrame) -> DataFrame:
+    """Per station: the hour (field 1, local standard time) with the largest mean positive
+    modeled global radiation, and its offset from 12:00.
+
+    Hours label the end of the hour, so a station whose clocks and time zone are
+    right peaks at 12 or 13; a larger offset points at wrong time zone metadata.
+    Ties go to the earlier hour.  Lines without a readable hour are out.
+    """
+    kept = R.kept_readings(lines, R.GLOBAL_MODELED, months=None, keep=[R.HOUR_FIELD])
+    hourly = kept.withColumn("hour", P.leading_int(F.col(f"f{R.HOUR_FIELD}"))).filter(F.col("hour").isNotNull())
+    means = hourly.groupBy("station_id", "hour").agg(F.avg("value").alias("mean"), F.count("value").alias("n"))
+    best = F.max(F.struct(F.col("mean"), (-F.col("hour")).alias("neg_hour"), F.col("n")))
+    peaks = means.groupBy("station_id").agg(best.alias("b"))
+    return peaks.select(
+        "station_id",
+        (-F.col("b.neg_hour")).alias("peak_hour"),
+        F.col("b.mean").alias("peak_mean"),
+        F.col("b.n").alias("n"),
+        (-F.col("b.neg_hour") - 12).alias("offset_hours"),
+    )

@@ -325,6 +325,17 @@ GLO_SOURCE_MIX_SQL = _with(readings_cte()) + f"""
 counts AS (SELECT station_id, year, flag, count(*) AS n FROM flags GROUP BY ALL)
 SELECT station_id, year, flag, n, n / sum(n) OVER (PARTITION BY station_id, year) AS share FROM counts"""
 
+SOLAR_NOON_OFFSET_SQL = _with(readings_cte(), _kept(None, eligible_only=False)) + r"""
+, hourly AS (
+  SELECT station_id, value,
+    TRY_CAST(regexp_extract(f[2], '^[\x00-\x20]*([+-]?\d+)[\x00-\x20]*:', 1) AS INTEGER) AS hour
+  FROM kept
+),
+means AS (SELECT station_id, hour, avg(value) AS mean, count(value) AS n FROM hourly WHERE hour IS NOT NULL
+          GROUP BY station_id, hour)
+SELECT station_id, hour AS peak_hour, mean AS peak_mean, n, hour - 12 AS offset_hours FROM means
+QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY mean DESC, hour ASC) = 1"""
+
 EXPORT_BY_YEAR_SQL = """
 SELECT year, CAST(station_id AS VARCHAR) || ',' || line AS record FROM reading_lines
 WHERE length(line) > 0 AND NOT starts_with(line, 'YYYY-MM-DD')"""
@@ -421,6 +432,7 @@ def sql_statements() -> dict[str, str]:
         "measured_vs_modeled": MEASURED_VS_MODELED_SQL,
         "station_daylight_hours": STATION_DAYLIGHT_HOURS_SQL,
         "glo_source_mix": GLO_SOURCE_MIX_SQL,
+        "solar_noon_offset": SOLAR_NOON_OFFSET_SQL,
         "export_by_year": EXPORT_BY_YEAR_SQL,
         "compact_store": COMPACT_STORE_SQL,
         "dedupe_store": DEDUPE_STORE_SQL,
