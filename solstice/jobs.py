@@ -204,6 +204,11 @@ def station_year_coverage(spark: SparkSession, folder: str) -> DataFrame:
     return Q.station_year_coverage(_lines(spark, folder))
 
 
+def station_year_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing hours and the longest run of them in every stored file, to rank files by completeness."""
+    return Q.station_year_gaps(_lines(spark, folder))
+
+
 # --- climate summaries --------------------------------------------------------------
 
 

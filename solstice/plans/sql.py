@@ -336,6 +336,37 @@ means AS (SELECT station_id, hour, avg(value) AS mean, count(value) AS n FROM ho
 SELECT station_id, hour AS peak_hour, mean AS peak_mean, n, hour - 12 AS offset_hours FROM means
 QUALIFY row_number() OVER (PARTITION BY station_id ORDER BY mean DESC, hour ASC) = 1"""
 
+STATION_YEAR_GAPS_SQL = _with(readings_cte()) + r"""
+, stamped AS (
+  SELECT station_id, year,
+    CAST(date - DATE '1970-01-01' AS BIGINT) * 24
+      + TRY_CAST(regexp_extract(f[2], '^[\x00-\x20]*([+-]?\d+)[\x00-\x20]*:', 1) AS INTEGER) AS ts,
+    coalesce(value >= 0 AND NOT isnan(value) AND NOT isinf(value), false) AS ok,
+    TRY_CAST(regexp_extract(f[2], '^[\x00-\x20]*([+-]?\d+)[\x00-\x20]*:', 1) AS INTEGER) AS hour
+  FROM typed
+  WHERE date IS NOT NULL AND year(date) = year
+),
+hours AS (
+  SELECT station_id, year, ts, bool_or(ok) AS present FROM stamped
+  WHERE hour BETWEEN 0 AND 24 GROUP BY ALL
+),
+bounds AS (
+  SELECT station_id, year, min(ts) AS first, max(ts) AS last, count(*) FILTER (WHERE present) AS present_hours
+  FROM hours GROUP BY ALL
+),
+edges AS (
+  SELECT station_id, year, ts FROM hours WHERE present
+  UNION ALL SELECT station_id, year, first - 1 FROM bounds
+  UNION ALL SELECT station_id, year, last + 1 FROM bounds
+),
+gaps AS (
+  SELECT station_id, year, ts - lag(ts) OVER (PARTITION BY station_id, year ORDER BY ts) - 1 AS gap FROM edges
+)
+SELECT b.station_id, b.year, last - first + 1 AS span_hours, present_hours,
+  last - first + 1 - present_hours AS missing_hours, max(gap) AS longest_gap
+FROM bounds b JOIN gaps g ON b.station_id = g.station_id AND b.year = g.year
+GROUP BY ALL"""
+
 EXPORT_BY_YEAR_SQL = """
 SELECT year, CAST(station_id AS VARCHAR) || ',' || line AS record FROM reading_lines
 WHERE length(line) > 0 AND NOT starts_with(line, 'YYYY-MM-DD')"""
@@ -433,6 +464,7 @@ def sql_statements() -> dict[str, str]:
         "station_daylight_hours": STATION_DAYLIGHT_HOURS_SQL,
         "glo_source_mix": GLO_SOURCE_MIX_SQL,
         "solar_noon_offset": SOLAR_NOON_OFFSET_SQL,
+        "station_year_gaps": STATION_YEAR_GAPS_SQL,
         "export_by_year": EXPORT_BY_YEAR_SQL,
         "compact_store": COMPACT_STORE_SQL,
         "dedupe_store": DEDUPE_STORE_SQL,
