@@ -11,13 +11,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solstice.llm import line_dedup as LD
 from solstice.llm import line_quality as LQ
+from solstice.llm import near_dedup as ND
 from solstice.llm import packing
 from solstice.llm import piece_encoding as PE
 from solstice.llm import quality_model as QM
 from solstice.llm import sharding
+from solstice.llm import suffix_dedup
 from solstice.llm import token_store
 from solstice.llm import top_k
+from solstice.llm.components import saved
 from solstice.session import run_dir
 from solstice.sources.tables import read_table
 
@@ -86,10 +90,9 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
     """The pieces of all documents in sequences of at most 2048 tokens."""
-    path = run_dir(spark, "pieces")
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")).write.parquet(path)
-    return packing.pack(spark.read.parquet(path), key="doc_id")
+    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    return packing.pack(saved(described, "pieces"), key="doc_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +105,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The five largest integer inner products of every fiftieth vector with all others."""
     vectors = read_table(spark, folder, "embeddings").select("vec_id", top_k.scaled("embedding").alias("embedding"))
     return top_k.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that each document belongs to, and whether it is the one to keep."""
+    found = ND.near_duplicates(documents(spark, folder))
+    return found.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's text without lines that an earlier place has, and the spans removed."""
+    cut = LD.remove_repeated_lines(documents(spark, folder).select("doc_id", "text"))
+    return cut.select("doc_id", F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_removed"), "removed", "text")
+
+
+def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each document without byte strings of 400 that also start elsewhere."""
+    cut = suffix_dedup.without_repeats(documents(spark, folder).select("doc_id", "text"))
+    size = F.length(F.coalesce(F.col("text").cast("binary"), F.lit(b""))).cast("long")
+    return cut.select("doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
+                      F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
+                      F.sha2("kept", 256).alias("kept_sha256"))
