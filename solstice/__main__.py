@@ -1,8 +1,8 @@
 """Command line: run a job over a folder of tables, or the file-to-file batch jobs.
 
     python -m solstice run <job> <tables_folder> [--show N] [--out PATH]
-    python -m solstice winter-max <store> <output> <station_metadata> [parts]
-    python -m solstice ingest <landing_folder> <store> [--quarantine]
+    python -m solstice winter-max <store> <output> <station_metadata> [parts] [--column N]
+    python -m solstice ingest <landing_folder> <store> [--quarantine] [--rows-per-file N]
     python -m solstice export <store> <output>
     python -m solstice list
 
@@ -14,21 +14,23 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import os
 import sys
 
 from pyspark.sql import SparkSession
 
 
-def _session() -> SparkSession:
+def session() -> SparkSession:
+    """The active session, or that of the submitted application, or a local one."""
     active = SparkSession.getActiveSession()
     if active is not None:
         return active
-    builder = SparkSession.builder.appName("solstice")
-    if "spark.master" not in SparkSession.builder._options:
-        from solstice.session import local_session
+    # spark-submit starts the JVM first and names its port here.
+    if "PYSPARK_GATEWAY_PORT" in os.environ or "--master" in os.environ.get("PYSPARK_SUBMIT_ARGS", ""):
+        return SparkSession.builder.appName("solstice").getOrCreate()
+    from solstice.session import local_session
 
-        return local_session()
-    return builder.getOrCreate()
+    return local_session()
 
 
 def _job_names() -> list[str]:
@@ -51,10 +53,12 @@ def main(argv: list[str] | None = None) -> int:
     wm.add_argument("output")
     wm.add_argument("metadata")
     wm.add_argument("parts", nargs="?", type=int, default=2)
+    wm.add_argument("--column", type=int, default=6, help="position of the measure in a line, from 0")
     ing = sub.add_parser("ingest", help="unpack new bundles of a landing folder into a store")
     ing.add_argument("landing")
     ing.add_argument("store")
     ing.add_argument("--quarantine", action="store_true", help="set unreadable bundles aside instead of failing")
+    ing.add_argument("--rows-per-file", type=int, default=1_000_000, help="most lines in one file of the store")
     ex = sub.add_parser("export", help="write a store's data lines as year<TAB>station,line text")
     ex.add_argument("store")
     ex.add_argument("output")
@@ -64,7 +68,7 @@ def main(argv: list[str] | None = None) -> int:
     if args.command == "list":
         print("\n".join(_job_names()))
         return 0
-    spark = _session()
+    spark = session()
     if args.command == "run":
         from solstice import jobs
 
@@ -78,13 +82,14 @@ def main(argv: list[str] | None = None) -> int:
     elif args.command == "winter-max":
         from solstice.plans import results
 
-        results.run_max_value_by_year(spark, args.store, args.output, args.metadata, args.parts)
+        results.run_max_value_by_year(spark, args.store, args.output, args.metadata, args.parts, args.column)
     elif args.command == "ingest":
         from solstice.plans import ingest
         from solstice.sources import archives
 
         landed = archives.read_landing_folder(spark, args.landing)
-        ingest.ingest_archives(spark, landed, args.store, on_corrupt="quarantine" if args.quarantine else "fail")
+        ingest.ingest_archives(spark, landed, args.store, on_corrupt="quarantine" if args.quarantine else "fail",
+                               max_rows_per_file=args.rows_per_file)
     elif args.command == "export":
         from solstice.plans import store as store_jobs
         from solstice.sources import store as io

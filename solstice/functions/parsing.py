@@ -37,9 +37,12 @@ JAVA_FLOAT_LITERAL = (
 # Literals accepted by Long.parseLong / Integer.parseInt / Short.parseShort.
 JAVA_INTEGER_LITERAL = r"^[+-]?\d+$"
 
-# Lenient year-month-day: 1-4 digit parts, optional blanks before each part,
-# signed month and day, anything after the day ignored.
-LENIENT_YMD = r"^[ \t]*(\d{1,4})-[ \t]*(-?\d{1,4})-[ \t]*(-?\d{1,4})(?!\d)"
+# Lenient year-month-day: parts of any number of digits, optional blanks before
+# each part, signed month and day, anything after the day ignored.
+LENIENT_YMD = r"^[ \t]*(\d+)-[ \t]*(-?\d+)-[ \t]*(-?\d+)"
+
+# Larger years, months and days cannot be held by the engine's dates.
+MAX_YEAR, MAX_MONTHS, MAX_DAYS = 999_999, 9_999_999, 99_999_999
 
 # Marker that starts a header line of an hourly file.
 HEADER_PREFIX = "YYYY-MM-DD"
@@ -113,7 +116,8 @@ def lenient_date(text: Column) -> Column:
 
     Day and month overflow carry into the next month and year, month 0 is the
     previous December and day 0 the previous month's last day, and anything
-    after the day is ignored (``2005-01-05T00`` is 5 January).
+    after the day is ignored (``2005-01-05T00`` is 5 January).  Dates too far off for
+    the engine to hold are null.
 
     Text starting with a plain ``dddd-dd-dd`` not followed by another digit is
     read from fixed positions; only other text goes through the regular
@@ -134,7 +138,9 @@ def lenient_date(text: Column) -> Column:
     y = F.regexp_extract(text, LENIENT_YMD, 1)
     m = F.regexp_extract(text, LENIENT_YMD, 2)
     d = F.regexp_extract(text, LENIENT_YMD, 3)
-    general = F.when(y != "", _roll(y.cast("int"), m.cast("int"), d.cast("int")))
+    y, m, d = (part.try_cast("int") for part in (y, m, d))
+    held = (y <= MAX_YEAR) & (F.abs(m) <= MAX_MONTHS) & (F.abs(d) <= MAX_DAYS)
+    general = F.when(held, _roll(y, m, d))
     return F.when(text.isNull(), F.lit(None).cast("date")).when(plain, fast).otherwise(general)
 
 

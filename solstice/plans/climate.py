@@ -76,18 +76,24 @@ def measured_vs_modeled(lines: DataFrame) -> DataFrame:
 
 
 def station_daylight_hours(lines: DataFrame) -> DataFrame:
-    """Per (station, file year, month): hours stored and daylight hours (zenith below 90 degrees).
+    """Per (station, file year, month): distinct hours stored and daylight hours (zenith below 90 degrees).
 
     A month whose daylight share is far from the sun's is a sign of missing or
-    shifted daytime rows.  Lines without a readable date are out; a zenith that
-    is not a number counts as stored but not as daylight.
+    shifted daytime rows.  An hour stored twice counts once, as daylight if either copy
+    says so.  Lines without a readable date and hour are out; a zenith that is not a
+    number counts as stored but not as daylight.
     """
-    raw = R.with_raw_fields(R.data_lines(lines), [0, ZENITH])
-    zenith = R.with_columns_once(raw, {"zenith": P.java_double(F.col(f"f{ZENITH}"))})
-    dated = R.with_date(zenith).filter(F.col("month").isNotNull())
+    raw = R.with_raw_fields(R.data_lines(lines), [0, R.HOUR_FIELD, ZENITH])
+    typed = R.with_columns_once(raw, {"zenith": P.java_double(F.col(f"f{ZENITH}")),
+                                      "hour": P.leading_int(F.col(f"f{R.HOUR_FIELD}"))})
+    dated = R.with_date(typed).filter(F.col("month").isNotNull() & F.col("hour").between(0, 24))
     daylight = _finite(F.col("zenith")) & (F.col("zenith") < 90)
-    return dated.groupBy("station_id", "year", F.col("month").cast("int").alias("month")).agg(
-        F.count(F.lit(1)).alias("hours"), F.count_if(daylight).alias("daylight_hours")
+    # One row a day before the shuffle: its hours are the bits of a number.
+    bit = F.expr("shiftleft(1, hour)")
+    days = dated.groupBy("station_id", "year", F.col("month").cast("int").alias("month"), "date").agg(
+        F.bit_or(bit).alias("stored"), F.bit_or(F.when(daylight, bit).otherwise(0)).alias("light"))
+    return days.groupBy("station_id", "year", "month").agg(
+        F.sum(F.bit_count("stored")).alias("hours"), F.sum(F.bit_count("light")).alias("daylight_hours")
     ).withColumn("daylight_share", F.col("daylight_hours") / F.col("hours"))
 
 

@@ -16,7 +16,7 @@ from solstice.operators.stations import LOWER_48
 
 _STATES = ", ".join(f"'{s}'" for s in LOWER_48)
 # RE2 has no look-ahead: the day must be followed by a non-digit or the end.
-_DATE_RE = r"^[ \t]*(\d{1,4})-[ \t]*(-?\d{1,4})-[ \t]*(-?\d{1,4})(\D|$)"
+_DATE_RE = r"^[ \t]*(\d+)-[ \t]*(-?\d+)-[ \t]*(-?\d+)(\D|$)"
 _FLOAT = JAVA_FLOAT_LITERAL.replace("(?:", "(")
 _INT = JAVA_INTEGER_LITERAL
 
@@ -313,12 +313,15 @@ MEASURED_VS_MODELED_SQL = _with(readings_cte()) + f"""
 SELECT station_id, year, count(*) AS n, avg(s - m) AS mean_diff, avg(abs(s - m)) AS mean_abs_diff FROM pairs
 WHERE isfinite(m) AND isfinite(s) AND s <> -9900 GROUP BY station_id, year"""
 
-STATION_DAYLIGHT_HOURS_SQL = _with(readings_cte()) + f"""
-, z AS (SELECT station_id, year, month, {_double('f[3]')} AS zenith FROM typed WHERE month IS NOT NULL)
-SELECT station_id, year, month, count(*) AS hours,
-  count(*) FILTER (WHERE isfinite(zenith) AND zenith < 90) AS daylight_hours,
-  count(*) FILTER (WHERE isfinite(zenith) AND zenith < 90) / count(*) AS daylight_share
-FROM z GROUP BY station_id, year, month"""
+STATION_DAYLIGHT_HOURS_SQL = _with(readings_cte()) + rf"""
+, z AS (SELECT station_id, year, month, date, {_double('f[3]')} AS zenith,
+    TRY_CAST(regexp_extract(f[2], '^[\x00-\x20]*([+-]?\d+)[\x00-\x20]*:', 1) AS INTEGER) AS hour
+  FROM typed WHERE month IS NOT NULL),
+hours AS (SELECT station_id, year, month, date, hour, bool_or(coalesce(isfinite(zenith) AND zenith < 90, false)) AS daylight
+  FROM z WHERE hour BETWEEN 0 AND 24 GROUP BY ALL)
+SELECT station_id, year, month, count(*) AS hours, count(*) FILTER (WHERE daylight) AS daylight_hours,
+  count(*) FILTER (WHERE daylight) / count(*) AS daylight_share
+FROM hours GROUP BY station_id, year, month"""
 
 GLO_SOURCE_MIX_SQL = _with(readings_cte()) + f"""
 , flags AS (SELECT station_id, year, {_typed('f[9]', 'INTEGER', _INT)} AS flag FROM typed),
@@ -346,26 +349,28 @@ STATION_YEAR_GAPS_SQL = _with(readings_cte()) + r"""
   FROM typed
   WHERE date IS NOT NULL AND year(date) = year
 ),
-hours AS (
-  SELECT station_id, year, ts, bool_or(ok) AS present FROM stamped
-  WHERE hour BETWEEN 0 AND 24 GROUP BY ALL
+spans AS (
+  SELECT station_id, year, CAST(make_date(year, 1, 1) - DATE '1970-01-01' AS BIGINT) * 24 + 1 AS first,
+    CAST(make_date(year + 1, 1, 1) - DATE '1970-01-01' AS BIGINT) * 24 AS last
+  FROM (SELECT DISTINCT station_id, year FROM stamped WHERE hour BETWEEN 0 AND 24
+    AND ts > CAST(make_date(year, 1, 1) - DATE '1970-01-01' AS BIGINT) * 24)
 ),
-bounds AS (
-  SELECT station_id, year, min(ts) AS first, max(ts) AS last, count(*) FILTER (WHERE present) AS present_hours
-  FROM hours GROUP BY ALL
+hours AS (
+  SELECT DISTINCT s.station_id, s.year, ts FROM stamped s JOIN spans p ON s.station_id = p.station_id AND s.year = p.year
+  WHERE ok AND hour BETWEEN 0 AND 24 AND ts >= first
 ),
 edges AS (
-  SELECT station_id, year, ts FROM hours WHERE present
-  UNION ALL SELECT station_id, year, first - 1 FROM bounds
-  UNION ALL SELECT station_id, year, last + 1 FROM bounds
+  SELECT station_id, year, ts FROM hours
+  UNION ALL SELECT station_id, year, first - 1 FROM spans
+  UNION ALL SELECT station_id, year, last + 1 FROM spans
 ),
 gaps AS (
   SELECT station_id, year, ts - lag(ts) OVER (PARTITION BY station_id, year ORDER BY ts) - 1 AS gap FROM edges
 )
-SELECT b.station_id, b.year, last - first + 1 AS span_hours, present_hours,
-  last - first + 1 - present_hours AS missing_hours, max(gap) AS longest_gap
-FROM bounds b JOIN gaps g ON b.station_id = g.station_id AND b.year = g.year
-GROUP BY ALL"""
+SELECT b.station_id, b.year, any_value(last - first + 1) AS span_hours, count(*) - 2 AS present_hours,
+  any_value(last - first + 1) - count(*) + 2 AS missing_hours, max(gap) AS longest_gap
+FROM spans b JOIN gaps g ON b.station_id = g.station_id AND b.year = g.year
+GROUP BY b.station_id, b.year"""
 
 EXPORT_BY_YEAR_SQL = """
 SELECT year, CAST(station_id AS VARCHAR) || ',' || line AS record FROM reading_lines

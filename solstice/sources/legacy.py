@@ -10,7 +10,7 @@ runs JVM-side like the archive ingest.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from solstice.sources import archives as A
@@ -29,12 +29,18 @@ def read_legacy_store(spark: SparkSession, path: str) -> DataFrame:
 def legacy_lines(records: DataFrame, store_name: str) -> DataFrame:
     """Line-store rows of every record whose key parses; ``source`` is ``<store_name>!<key>``.
 
+    Further records with the same key get ``#2``, ``#3`` ... after it, in the order of
+    their bodies' digests, so each record keeps lines and line numbers of its own.
+
     ``ingested_at`` is the time of the conversion, when the lines entered the store.
     """
     station, year = A.station_year_key(F.col("key"))
+    place = F.row_number().over(Window.partitionBy("key").orderBy(F.sha2("body", 256)))
+    again = F.when(F.col("place") > 1, F.concat(F.lit("#"), F.col("place"))).otherwise("")
+    records = records.withColumn("place", place)
     files = records.select(
         station.alias("station_id"), year.alias("year"),
-        F.concat(F.lit(store_name + "!"), F.col("key")).alias("source"), "body",
+        F.concat(F.lit(store_name + "!"), F.col("key"), again).alias("source"), "body",
     ).filter(F.col("station_id").isNotNull())
     return A.body_lines(files).select(
         "station_id", "year", "source", "line_no", "line", F.current_timestamp().alias("ingested_at")

@@ -45,6 +45,6 @@ def test_new_station_years_marks_stored_ones(spark):
          ("landing/bad.tar.gz", 50, landed, GOOD[:50])],
         ARCHIVES,
     )
-    store = store_frame(spark, {(690190, 2005): ["x"], (1, 1999): ["y"]})
+    store = store_frame(spark, {(810025, 2005): ["x"], (1, 1999): ["y"]})
     got = sorted(tuple(r) for r in I.new_station_years(arch, store).collect())
-    assert got == [(5, 2001, 2, False), (7, 2006, 2, False), (690190, 2005, 2, True)]
+    assert got == [(5, 2001, 2, False), (7, 2006, 2, False), (810025, 2005, 2, True)]

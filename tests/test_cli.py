@@ -6,7 +6,7 @@ import glob
 
 from solstice.__main__ import main
 
-from .builders import STATION_ABILENE, reading, store_frame
+from .builders import STATION_GOOD, reading, store_frame
 
 
 def test_list_and_run(spark, small_tables, scratch, capsys):
@@ -19,10 +19,10 @@ def test_list_and_run(spark, small_tables, scratch, capsys):
 
 
 def test_winter_max_files(spark, scratch):
-    lines = store_frame(spark, {(690190, 2005): [reading("2005-01-02", "10")]})
+    lines = store_frame(spark, {(810025, 2005): [reading("2005-01-02", "10")]})
     lines.write.parquet(scratch + "/store")
     with open(scratch + "/stations.csv", "w") as fh:
-        fh.write(STATION_ABILENE + "\n")
+        fh.write(STATION_GOOD + "\n")
     assert main(["winter-max", scratch + "/store", scratch + "/out", scratch + "/stations.csv", "2"]) == 0
     text = "".join(open(p).read() for p in glob.glob(scratch + "/out/part-*"))
-    assert text == "2005\t690190,2,false,ABILENE DYESS AFB,TX,32.433,-99.85,545,-6,32.433,-99.85,545,10.0\n"
+    assert text == "2005\t810025,1,true,QUIET MESA FIELD,NM,35.125,-106.5,1621,-7,35.25,-106.375,1630,10.0\n"

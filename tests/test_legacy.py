@@ -7,7 +7,7 @@ from solstice.sources import legacy as L
 
 def test_legacy_store_round_trip(spark, scratch):
     files = spark.createDataFrame(
-        [(690190, 2005, "h\r\n2005-01-01,1\r\n\r\nlast"), (7, 2006, "only\n"), (8, 2007, "a\rb\xe9\n")],
+        [(810025, 2005, "h\r\n2005-01-01,1\r\n\r\nlast"), (7, 2006, "only\n"), (8, 2007, "a\rb\xe9\n")],
         "station_id long, year int, text string",
     )
     path = scratch + "/old.seq"
@@ -18,10 +18,10 @@ def test_legacy_store_round_trip(spark, scratch):
         (7, 2006, "old.seq!7_2006", 1, "only"),
         (8, 2007, "old.seq!8_2007", 1, "a"),
         (8, 2007, "old.seq!8_2007", 2, "b\xe9"),
-        (690190, 2005, "old.seq!690190_2005", 1, "h"),
-        (690190, 2005, "old.seq!690190_2005", 2, "2005-01-01,1"),
-        (690190, 2005, "old.seq!690190_2005", 3, ""),
-        (690190, 2005, "old.seq!690190_2005", 4, "last"),
+        (810025, 2005, "old.seq!810025_2005", 1, "h"),
+        (810025, 2005, "old.seq!810025_2005", 2, "2005-01-01,1"),
+        (810025, 2005, "old.seq!810025_2005", 3, ""),
+        (810025, 2005, "old.seq!810025_2005", 4, "last"),
     ]
 
 

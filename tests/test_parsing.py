@@ -87,7 +87,7 @@ def test_nan_and_non_positive_values_are_not_kept(spark):
 
 
 def test_integer_fields_allow_blanks_but_not_fractions(spark):
-    assert _one(spark, " 690190", lambda c: P.java_integer(c, "bigint")) == 690190
+    assert _one(spark, " 810025", lambda c: P.java_integer(c, "bigint")) == 810025
     assert _one(spark, "12.5", lambda c: P.java_integer(c, "int")) is None
     assert _one(spark, "40000", lambda c: P.java_integer(c, "smallint")) is None
 
@@ -95,3 +95,9 @@ def test_integer_fields_allow_blanks_but_not_fractions(spark):
 def test_float_is_parsed_as_32_bit(spark):
     df = spark.createDataFrame([("32.433",)], "t string").select(P.java_float(F.col("t")).cast("string").alias("s"))
     assert df.first()["s"] == "32.433"
+
+
+def test_date_parts_of_any_length(spark):
+    months = {"2005-01-00031": 1, "20050-01-05": 1, "002005-0002-1": 2, "2005-01-99999999999999": None, "9" * 40 + "-1-1": None}
+    for text, month in months.items():
+        assert _one(spark, text, lambda c: F.month(P.lenient_date(c))) == month, text

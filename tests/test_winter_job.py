@@ -1,4 +1,4 @@
-"""The winter maximum: the original job's mapper and reducer cases plus the edge cases."""
+"""The winter maximum: sums, eligibility, errors, ties and result files."""
 
 from __future__ import annotations
 
@@ -12,69 +12,68 @@ from solstice.sources import stations as ST
 
 from .builders import (
     HEADER,
-    ROW_8AM,
-    ROW_9AM,
-    STATION_ABILENE,
-    STATION_EL_TORO,
+    ROW_MORNING,
+    ROW_MIDDAY,
+    STATION_GOOD,
+    STATION_POOR,
     reading,
     station_frame,
     store_frame,
 )
 
 
-def _stations(spark, lines=(STATION_ABILENE, STATION_EL_TORO)):
+def _stations(spark, lines=(STATION_GOOD, STATION_POOR)):
     return ST.read_stations(station_frame(spark, list(lines)))
 
 
-def test_header_and_two_january_rows_sum_to_125(spark):
-    lines = store_frame(spark, {(690190, 2005): [HEADER, ROW_8AM, ROW_9AM]})
+def test_header_is_skipped_and_two_rows_are_summed(spark):
+    lines = store_frame(spark, {(810025, 2007): [HEADER, ROW_MORNING, ROW_MIDDAY]})
     rows = W.seasonal_totals(lines, _stations(spark)).collect()
-    assert [(r["year"], r["station_id"], r["total"], r["n"]) for r in rows] == [(2005, 690190, 125.0, 2)]
+    assert [(r["year"], r["station_id"], r["total"], r["n"]) for r in rows] == [(2007, 810025, 300.0, 2)]
 
 
 def test_ineligible_station_gives_nothing_and_counts_one_file(spark):
-    lines = store_frame(spark, {(690140, 2005): [ROW_8AM]})
+    lines = store_frame(spark, {(820314, 2005): [ROW_MORNING]})
     assert W.seasonal_totals(lines, _stations(spark)).count() == 0
     c = Q.quality_counters(lines, _stations(spark)).first()
     assert (c["station_ignored"], c["data_parse_error"], c["date_parse_error"]) == (1, 0, 0)
 
 
 def test_bad_date_and_bad_value_count_once_each(spark):
-    bad_date = ROW_8AM.replace("2005-01-01", "2005-", 1)
-    bad_value = ROW_9AM.replace(",124,", ",BAD_VALUE,", 1)
-    lines = store_frame(spark, {(690190, 2005): [bad_date, bad_value]})
+    bad_date = ROW_MORNING.replace("2007-02-14", "2007-", 1)
+    bad_value = ROW_MIDDAY.replace(",262.5,", ",n/a,", 1)
+    lines = store_frame(spark, {(810025, 2005): [bad_date, bad_value]})
     assert W.seasonal_totals(lines, _stations(spark)).count() == 0
     c = Q.quality_counters(lines, _stations(spark)).first()
     assert (c["station_ignored"], c["data_parse_error"], c["date_parse_error"]) == (0, 1, 1)
 
 
 def test_bad_date_with_zero_measure_is_not_an_error(spark):
-    lines = store_frame(spark, {(690190, 2005): [reading("2005-", "0")]})
+    lines = store_frame(spark, {(810025, 2005): [reading("2005-", "0")]})
     assert Q.quality_counters(lines, _stations(spark)).first()["date_parse_error"] == 0
 
 
-def test_reducer_picks_144_and_prints_the_station(spark):
+def test_largest_sum_of_partial_totals_wins_and_prints_its_station(spark):
+    # Partial totals of three stations: 90.5 for the first, 90.25 and 60 for the others.
     partials = spark.createDataFrame(
-        [(2005, 690190, 8.0), (2005, 690190, 124.0), (2005, 690190, 12.0), (2005, 690140, 8.0),
-         (2005, 690140, 123.0), (2005, 690140, 12.0), (2005, 123456, 7.0), (2005, 123456, 124.0)],
+        [(1998, 810025, 40.5), (1998, 820314, 90.25), (1998, 810025, 50.0), (1998, 830007, 30.0), (1998, 830007, 30.0)],
         "year int, station_id bigint, total double",
     )
-    totals = partials.groupBy("year", "station_id").agg(F.sum("total").alias("total"))
-    best = A.best_per_group(totals).join(_stations(spark), "station_id")
+    best = A.best_per_group(A.merge_totals(partials)).join(_stations(spark), "station_id")
     text = best.select(F.concat_ws(",", station_text(), F.col("total").cast("string")).alias("t")).first()["t"]
-    assert text == "690190,2,false,ABILENE DYESS AFB,TX,32.433,-99.85,545,-6,32.433,-99.85,545,144.0"
+    assert text == "810025,1,true,QUIET MESA FIELD,NM,35.125,-106.5,1621,-7,35.25,-106.375,1630,90.5"
 
 
 def test_metadata_line_types_every_field(spark):
-    row = _stations(spark, ["123,1,1,Test,CO,33.667,-117.733,116,-8,33.667,-117.733,116"]).first()
-    assert row["station_id"] == 123 and row["classification"] == 1 and row["solar"] is True
+    row = _stations(spark, ["42,3,1,Lone Pine,OR,44.5,-121.25,990,-8,44.75,-121.5,1002"]).first()
+    assert row["station_id"] == 42 and row["classification"] == 3 and row["solar"] is True
     assert (row["name"], row["state"], row["elevation"], row["timezone"], row["ish_elevation"]) == (
-        "Test", "CO", 116, -8, 116)
-    assert abs(row["latitude"] - 33.667) < 1e-5 and abs(row["ish_longitude"] + 117.733) < 1e-4
+        "Lone Pine", "OR", 990, -8, 1002)
+    assert (row["latitude"], row["longitude"], row["ish_latitude"], row["ish_longitude"]) == (44.5, -121.25, 44.75, -121.5)
 
 
 def test_name_is_kept_verbatim(spark):
-    assert _stations(spark).filter("station_id = 690140").first()["name"] == " EL TORO MCAS"
+    assert _stations(spark).filter("station_id = 820314").first()["name"] == " SALT FLAT PIER"
 
 
 def test_tie_goes_to_lowest_id(spark):
@@ -103,15 +102,15 @@ def test_later_metadata_line_wins(spark):
 
 
 def test_year_comes_from_the_file_and_december_counts(spark):
-    lines = store_frame(spark, {(690190, 2005): [reading("2004-12-31", "10", "24:00"), reading("2005-06-01", "99")]})
+    lines = store_frame(spark, {(810025, 2005): [reading("2004-12-31", "10", "24:00"), reading("2005-06-01", "99")]})
     row = W.max_value_by_year(lines, _stations(spark)).first()
     assert (row["year"], row["total"]) == (2005, 10.0)
 
 
 def test_same_file_in_two_archives_is_summed_twice(spark):
     lines = store_frame(spark, {
-        (690190, 2005, "a.tar.gz!a/690190_2005.csv"): [reading("2005-01-02", "10")],
-        (690190, 2005, "b.tar.gz!b/690190_2005.csv"): [reading("2005-01-02", "10")],
+        (810025, 2005, "a.tar.gz!a/810025_2005.csv"): [reading("2005-01-02", "10")],
+        (810025, 2005, "b.tar.gz!b/810025_2005.csv"): [reading("2005-01-02", "10")],
     })
     assert W.max_value_by_year(lines, _stations(spark)).first()["total"] == 20.0
 
@@ -119,12 +118,12 @@ def test_same_file_in_two_archives_is_summed_twice(spark):
 def test_text_job_writes_two_year_sorted_parts(spark, scratch):
     from solstice.plans import results
 
-    lines = store_frame(spark, {(690190, y): [reading(f"{y}-01-02", str(y - 1990))] for y in range(1991, 2001)})
+    lines = store_frame(spark, {(810025, y): [reading(f"{y}-01-02", str(y - 1990))] for y in range(1991, 2001)})
     lines_path = scratch + "/lines"
     lines.write.parquet(lines_path)
     meta = scratch + "/stations.csv"
     with open(meta, "w") as fh:
-        fh.write("USAF,CLASS\n" + STATION_ABILENE + "\n")
+        fh.write("USAF,CLASS\n" + STATION_GOOD + "\n")
     out = scratch + "/out"
     results.run_max_value_by_year(spark, lines_path, out, meta, 2)
     import glob
@@ -138,7 +137,7 @@ def test_text_job_writes_two_year_sorted_parts(spark, scratch):
         seen += years
     assert sorted(seen) == list(range(1991, 2001))
     first = open(parts[0]).read().splitlines()[0].split("\t")[1]
-    assert first.startswith("690190,2,false,ABILENE DYESS AFB,TX,32.433,")
+    assert first.startswith("810025,1,true,QUIET MESA FIELD,NM,35.125,")
 
 
 def test_text_job_fails_without_metadata(spark, scratch):
@@ -153,7 +152,7 @@ def test_text_job_fails_without_metadata(spark, scratch):
 def test_station_rejects_and_fail_fast(spark):
     import pytest
 
-    lines = station_frame(spark, ["USAF,CLASS", STATION_ABILENE, "", "5,1,0,X,CO,N/A,1.0,1,1,1.0,1.0,1",
+    lines = station_frame(spark, ["USAF,CLASS", STATION_GOOD, "", "5,1,0,X,CO,N/A,1.0,1,1,1.0,1.0,1",
                                   "6,1,0,X,CO,1.0,1.0,12.5,1,1.0,1.0,1", "7,1,0,A,B,CO,1.0,1.0,1,1,1.0,1.0,1",
                                   "8,1,0,SHORT,CO,1.0,1.0"])
     rejects = sorted(r["line_no"] for r in ST.station_rejects(lines).collect())
@@ -167,13 +166,13 @@ def test_station_rejects_and_fail_fast(spark):
 
 def test_file_partials_merge_into_the_station_year_totals(spark):
     lines = store_frame(spark, {
-        (690190, 2005, "a.tar.gz!a/690190_2005.csv"): [reading("2005-01-02", "10"), reading("2005-02-02", "1")],
-        (690190, 2005, "b.tar.gz!b/690190_2005.csv"): [reading("2005-12-02", "4")],
+        (810025, 2005, "a.tar.gz!a/810025_2005.csv"): [reading("2005-01-02", "10"), reading("2005-02-02", "1")],
+        (810025, 2005, "b.tar.gz!b/810025_2005.csv"): [reading("2005-12-02", "4")],
     })
     per_file = W.seasonal_totals(lines, _stations(spark), by_source=True)
     assert sorted((r["source"][0], r["total"], r["n"]) for r in per_file.collect()) == [("a", 11.0, 2), ("b", 4.0, 1)]
     merged = A.merge_totals(per_file).collect()
-    assert [(r["year"], r["station_id"], r["total"]) for r in merged] == [(2005, 690190, 15.0)]
+    assert [(r["year"], r["station_id"], r["total"]) for r in merged] == [(2005, 810025, 15.0)]
 
 
 def test_station_file_lines_are_numbered_in_file_order_across_splits(spark, scratch):
