@@ -68,9 +68,8 @@ def shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fitted_quality_model(spark: SparkSession, folder: str) -> QM.QualityModel:
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality")
-    learned = documents(spark, folder).select("doc_id", "text").where(~held_out()).join(labels, "doc_id")
-    return QM.fit_quality_model(learned)
+    learned = documents(spark, folder).where(~held_out())
+    return QM.fit_quality_model(QM.labelled_sample(learned, read_table(spark, folder, "labels")))
 
 
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:

@@ -17,6 +17,8 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solstice.llm.components import saved
+
 LEVEL = 3
 DICTIONARY_BYTES = 64_000
 
@@ -69,6 +71,21 @@ def fit_curve(values: np.ndarray, labels: np.ndarray, steps: int = 50) -> tuple[
     return float(weights[0]), float(weights[1] / scale)
 
 
+def labelled_sample(documents: DataFrame, labels: DataFrame, id_column: str = "doc_id", text: str = "text",
+                    label: str = "quality", samples: int = 4000, longest: int = 32_768) -> DataFrame:
+    """The texts and labels that ``fit_quality_model`` learns from with the same bounds.
+
+    Only ids, text hashes and labels are joined and ranked.  Texts are then read for the
+    chosen ids alone, so none passes through a shuffle.
+    """
+    hashed = documents.where(F.length(text) <= longest).select(id_column, F.xxhash64(text).alias("_place"))
+    marked = hashed.join(labels.where(F.col(label).isin(0, 1)).select(id_column, label), id_column).distinct()
+    lowest = [marked.where(F.col(label) == mark).orderBy("_place", id_column).limit(samples) for mark in (0, 1)]
+    chosen = saved(lowest[0].union(lowest[1]), "labelled_ids")  # two times ``samples`` rows at most
+    texts = documents.select(id_column, text).withColumn("_place", F.xxhash64(text))
+    return saved(texts.join(F.broadcast(chosen), [id_column, "_place"]).select(text, label), "labelled_texts")
+
+
 def fit_quality_model(labelled: DataFrame, text: str = "text", label: str = "quality", samples: int = 4000,
                       longest: int = 32_768) -> QualityModel:
     """Learn from at most ``samples`` texts of each label, each up to ``longest`` characters.

@@ -4,7 +4,7 @@ import random
 
 from pyspark.sql import functions as F
 
-from solstice.llm.quality_model import fit_quality_model, quality_score
+from solstice.llm.quality_model import fit_quality_model, labelled_sample, quality_score
 
 
 def made_up_texts(n: int, seed: int) -> list[tuple[str, int]]:
@@ -31,3 +31,17 @@ def test_odd_texts_and_labels(spark, odd_documents):
         model = fit_quality_model(rows)
         scores = odd_documents.select(quality_score("text", model).alias("s")).collect()
         assert len(scores) == odd_documents.count() and all(0 <= r.s <= 1 for r in scores)
+
+
+def test_sample_holds_the_lowest_hashes_of_each_label(spark):
+    # Repeated ids and texts, a null text and id, one too long, and labels that are missing or unknown.
+    texts = [(i, f"text {i % 90}") for i in range(100)] + [(3, "text 3"), (100, None), (None, "lost"), (101, "long " * 20)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(95)] + [(96, 2), (97, None), (100, 1), (101, 0), (None, 1)],
+                                   "doc_id long, quality int")
+    found = labelled_sample(documents, labels, samples=10, longest=50).groupBy("quality").agg(F.collect_set("text").alias("texts"))
+    hashes = {row.text: row.place for row in documents.select("text", F.xxhash64("text").alias("place")).collect()}
+    for row in found.collect():
+        own = sorted((hashes[f"text {i % 90}"], i) for i in range(95) if i % 2 == row.quality)[:10]
+        assert set(row.texts) == {f"text {i % 90}" for _, i in own}
+    assert labelled_sample(documents, labels.limit(0)).count() == 0
