@@ -8,14 +8,27 @@ to the library whole.
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
-import numpy as np
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
-#: White space that is not one space or line end between two words, and the mark used for cutting.
-IRREGULAR = re.compile(r"[^\S \n]|\s\s|\A\s|\s\Z|\0")
-CACHED_WORDS = 300_000
+#: White space other than lone spaces and line ends, and the mark used for cutting.
+OTHER_SPACE = re.compile(r"[^\S \n]|\0")
+DOUBLE_SPACE = ("  ", "\n\n", " \n", "\n ")
+#: Marks that never belong to the letters or digits before them.
+END_MARKS = ",.!?;:"
+CACHED_WORDS = 500_000
+
+
+class ByteLetters(dict):
+    """How byte-level vocabularies spell a character, by its code point."""
+
+    level = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+
+    def __missing__(self, code: int) -> str:
+        self[code] = spelled = self.level.pre_tokenize_str(chr(code))[0][0]
+        return spelled
 
 
 class WordTokens(dict):
@@ -25,20 +38,37 @@ class WordTokens(dict):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.merge, self.letters = self.tokenizer.model.tokenize, ByteLetters()
+        self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
+        #: What a space before a word turns into; nothing where the vocabulary leaves spaces out.
+        self.space = self.tokenizer.pre_tokenizer.pre_tokenize_str(" a")[0][0][:-1]
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32).tobytes()
+        return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def word(self, word: str) -> bytes:
+        """Letters alone are one unit to merge, so they skip the search for units."""
+        bare = word[1:] if word[:1] == " " else word
+        if not bare.isalpha() or not (bare := self.normal(bare)).isalpha():
+            return self.whole(word)
+        spelled = bare if bare.isascii() else bare.translate(self.letters)
+        return array("I", [token.id for token in self.merge(self.space + spelled if word[0] == " " else spelled)]).tobytes()
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
             self.clear()
-        ids = self.whole(word)
+        start = word.rstrip(END_MARKS)
+        if start != word and self.normal(start[-1:])[-1:].isalnum():  # lower case may end in an accent of its own
+            ids = self[start] + self[word[len(start):]]
+        else:
+            ids = self.word(word)
         if len(word) < 100:
             self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
-        if IRREGULAR.search(text):
+        if (text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in DOUBLE_SPACE)
+                or OTHER_SPACE.search(text)):
             return self.whole(text)
         words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         return b"".join(map(self.__getitem__, words))
