@@ -29,8 +29,8 @@ def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> Dat
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near copies."""
-    copies = near_duplicates(docs).where("doc_id != component_id").select("doc_id")
+    """Keep the first document of each group of near copies, which share 80 % of their word runs."""
+    copies = near_duplicates(docs, percent=80).where("doc_id != component_id").select("doc_id")
     return docs.join(bounded_broadcast(copies), "doc_id", "left_anti")
 
 

@@ -2,17 +2,18 @@
 
 A document's set holds its distinct runs of five words.  Equal sets are one set from the
 start.  Each of a signature's 32 coordinate values is posted; two sets over the similarity
-agree in at least 16 of them but for a chance under one in a million.  So if each document
-leaves out its 15 most common values, they still share a posted one (prefix), and documents
-with fewer than 16 values that occur elsewhere are out at once (skip).  Documents that the
-posting lists connect are compared: matches are counted first, and pairs with enough of
-them are confirmed on their full sets.
+agree in a least number of them (16 at 85 %) but for a chance under one in a million.  So if
+each document leaves out its most common values, one fewer than that number, they still share
+a posted one (prefix), and documents with fewer values that occur elsewhere are out at once
+(skip).  Documents that the posting lists connect are compared: matches are counted first,
+and pairs with enough of them are confirmed on their full sets.
 """
 
 from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from math import comb
 
 import numpy as np
 import pandas as pd
@@ -24,12 +25,22 @@ from solstice.llm.span_hashes import SpanHashes, mix
 from solstice.operators.stations import bounded_broadcast
 
 WORDS = 5
-COORDINATES, MATCHES = 32, 16
+COORDINATES = 32
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
 #: Fingerprints of one chunk of documents that are compared together; 8 bytes each.
 CHUNK = 4_000_000
 
 
+def least_matches(percent: int) -> int:
+    """In how many coordinates sets that share ``percent`` agree, but for a chance under one in a million."""
+    share, chance = percent / 100, 0.0
+    for n in range(COORDINATES):
+        chance += comb(COORDINATES, n) * share ** n * (1 - share) ** (COORDINATES - n)
+        if chance >= 1e-6:
+            return max(1, n)
+    return COORDINATES
+
+
 def shingles(text: str | None) -> np.ndarray:
     """Sorted fingerprints of a text's distinct runs of five lower-case words.
 
@@ -65,15 +76,15 @@ def pack_shingles(texts: pd.Series) -> pd.Series:
     return texts.map(lambda text: shingles(text).tobytes())
 
 
-def candidate_groups(sets: DataFrame) -> DataFrame:
+def candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
     """``id`` and ``component`` of the sets (``id``, ``signature``) that posting lists connect."""
     posted = sets.select("id", F.posexplode("signature").alias("at", "value")).select(
         "id", F.xxhash64("at", "value").alias("post"))
     lists = posted.groupBy("post").agg(F.count("*").alias("n"), F.min("id").alias("first")).where("n > 1")
     shared = posted.join(lists, "post").groupBy("id").agg(
         F.array_sort(F.collect_list(F.struct("n", "post", "first"))).alias("posts"))
-    rare = F.slice("posts", 1, F.size("posts") - (MATCHES - 1))
-    kept = shared.where(F.size("posts") >= MATCHES).select("id", F.explode(rare).alias("post"))
+    rare = F.slice("posts", 1, F.size("posts") - (matches - 1))
+    kept = shared.where(F.size("posts") >= matches).select("id", F.explode(rare).alias("post"))
     kept = saved(kept.select("id", F.col("post.post").alias("post")), "posts")
     # The smallest id that posts a value under this rule stands for its list.
     heads = kept.groupBy("post").agg(F.min("id").alias("b"))
@@ -86,7 +97,7 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Itera
     Each document is compared with those not reached yet, so a group of copies costs about
     one comparison each.
     """
-    signatures = np.stack([signature(found) for found in sets])
+    signatures, matches = np.stack([signature(found) for found in sets]), least_matches(percent)
     sizes = np.array([len(found) for found in sets])
     numbers = np.split(np.unique(np.concatenate(sets), return_inverse=True)[1].astype(np.int32), np.cumsum(sizes)[:-1])
     own = np.zeros(1 + max(int(own.max()) for own in numbers), bool)
@@ -96,7 +107,7 @@ def links_within(ids: np.ndarray, sets: list[np.ndarray], percent: int) -> Itera
             now = reached.pop()
         else:
             now, waiting = waiting[0], waiting[1:]
-        close = waiting[(signatures[waiting] == signatures[now]).sum(1) >= MATCHES]
+        close = waiting[(signatures[waiting] == signatures[now]).sum(1) >= matches]
         if not len(close):
             continue
         own[numbers[now]] = True
@@ -126,7 +137,7 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_column: str = "d
     first = F.min(F.struct("id", "signature", "n_shingles")).alias("first")
     sets = saved(rows.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
 
-    groups = candidate_groups(sets).withColumnRenamed("component", "grp")
+    groups = candidate_groups(sets, least_matches(percent)).withColumnRenamed("component", "grp")
     sized = groups.join(sets.select("id", "n_shingles"), "id")
     chunks = sized.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / CHUNK).alias("chunks"))
     # Large groups are cut into chunks, and every two chunks meet in one task.

@@ -14,3 +14,11 @@ def test_every_stage_keeps_columns_and_takes_effect(spark, small_tables):
     assert 0 < counts[3] == counts[2] < counts[0] < jobs.documents(spark, small_tables).count()
     packed = corpus_pipeline.packing(spark, docs, small_tables)
     assert packed.select("doc_id").distinct().count() == counts[3]
+
+
+def test_copies_that_share_four_fifths_are_joined(spark, small_tables):
+    words = [f"w{i}" for i in range(100)]
+    changed = ["other" if i in (30, 60) else word for i, word in enumerate(words)]  # 86 of 106 runs are shared
+    docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "something else")], "doc_id long, text string")
+    left = corpus_pipeline.one_of_each_group(spark, docs, small_tables)
+    assert sorted(row.doc_id for row in left.collect()) == [1, 3]

@@ -4,7 +4,7 @@ import random
 
 from solstice.llm import near_dedup
 from solstice.llm.components import components
-from solstice.llm.near_dedup import near_duplicates
+from solstice.llm.near_dedup import least_matches, near_duplicates
 
 
 def smallest_reachable(n: int, linked) -> list[int]:
@@ -50,5 +50,9 @@ def test_same_groups_as_comparing_all_pairs(spark, monkeypatch):
     assert found == {i: (len(sets[i]), c) for i, c in enumerate(smallest_reachable(len(texts), linked))}
 
 
+def test_lower_similarity_asks_for_fewer_matches():
+    assert [least_matches(percent) for percent in (1, 80, 85, 100)] == [1, 13, 16, 32]
+
+
 def test_empty_table(spark):
     assert near_duplicates(spark.createDataFrame([], "doc_id long, text string")).count() == 0
