@@ -87,16 +87,19 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, docs: DataFrame) -> DataFrame:
-    """The pieces of all documents in sequences of at most 2048 tokens."""
+def packed_pieces(spark: SparkSession, docs: DataFrame, tokens: F.Column | str = "ids") -> DataFrame:
+    """The pieces of all documents in sequences of at most 2048 tokens.
+
+    ``tokens`` is what to keep of each piece's ``ids``: all of them, or an expression over them.
+    """
     pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
-    described = pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"))
+    described = pieces.select("doc_id", "piece", "start", "length", tokens)
     return packing.pack(saved(described, "pieces"), key="doc_id")
 
 
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's pieces with their sequence and their place in it."""
-    return packed_pieces(spark, documents(spark, folder)).select(
+    return packed_pieces(spark, documents(spark, folder), F.crc32("ids").alias("ids_crc32")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
 
 

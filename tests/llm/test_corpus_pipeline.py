@@ -1,5 +1,8 @@
 from __future__ import annotations
 
+import numpy as np
+from tokenizers import Tokenizer
+
 import corpus_pipeline
 from solstice.llm import jobs
 
@@ -22,3 +25,12 @@ def test_copies_that_share_four_fifths_are_joined(spark, small_tables):
     docs = spark.createDataFrame([(1, " ".join(words)), (2, " ".join(changed)), (3, "something else")], "doc_id long, text string")
     left = corpus_pipeline.one_of_each_group(spark, docs, small_tables)
     assert sorted(row.doc_id for row in left.collect()) == [1, 3]
+
+
+def test_packed_pieces_hold_their_tokens(spark, small_tables):
+    texts = {1: "A short text.", 2: "word and word, " * 2000}
+    rows = corpus_pipeline.packing(spark, spark.createDataFrame(list(texts.items()), "doc_id long, text string"), small_tables).collect()
+    library = Tokenizer.from_file(jobs.tokenizer_file("word_bpe_49k.json"))
+    for doc_id, text in texts.items():
+        own = sorted((row.start, row.ids) for row in rows if row.doc_id == doc_id)
+        assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == library.encode(text).ids + [0]
