@@ -1,7 +1,7 @@
 """From raw documents to packed training sequences.
 
 Each stage takes (spark, docs, tables_folder) and returns the documents that it keeps, with
-all their columns; the last one returns packed pieces of tokens.  Stages can be run one by
+all their columns and what it leaves of their texts; the last one returns packed pieces of tokens.  Stages can be run one by
 one, with the result written in between, or all at once with ``run``.
 """
 
@@ -19,8 +19,8 @@ from solstice.operators.stations import bounded_broadcast
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that fail the word statistics or lose too much text to the line rules."""
-    return clean_documents(docs)
+    """Drop bad lines, and documents that fail the word statistics or lose too much text with them."""
+    return clean_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def quality_classifier(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -75,10 +75,11 @@ def judge(text: str | None, min_kept: float) -> tuple:
     full = [line for line in lines if line.strip(SPACE)]
     repeats = repeated_window_words(words)
     failed = len(words) < 20 or 100 * repeats > 30 * len(words)
-    left = [line for line in full if good_line(line)]
-    share = sum(map(len, left)) / max(1, sum(map(len, full)))
+    bad = {line for line in full if not good_line(line)}
+    share = sum(len(line) for line in full if line not in bad) / max(1, sum(map(len, full)))
     return (len(words), len(text) - sum(map(text.count, SPACE)), sum(map(text.count, SYMBOLS)),
-            len(full) - len(set(full)), repeats, failed, share, not failed and share >= min_kept, "\n".join(left))
+            len(full) - len(set(full)), repeats, failed, share, not failed and share >= min_kept,
+            "\n".join(line for line in lines if line not in bad))
 
 
 def line_quality(text: Column | str, min_kept: float = 0.5) -> Column:
@@ -98,5 +99,7 @@ def line_quality(text: Column | str, min_kept: float = 0.5) -> Column:
 
 
 def clean_documents(documents: DataFrame, text_column: str = "text", min_kept: float = 0.5) -> DataFrame:
-    """The documents that pass, with their columns and whole texts as they were."""
-    return documents.where(line_quality(F.col(text_column), min_kept)["kept"])
+    """The documents that pass, with their columns, and texts without their bad lines."""
+    # Filters can't cross the generator, so each text is judged once.
+    judged = documents.withColumn("_found", F.explode(F.array(line_quality(F.col(text_column), min_kept))))
+    return judged.where("_found.kept").withColumn(text_column, F.col("_found.clean_text")).drop("_found")

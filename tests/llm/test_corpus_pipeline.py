@@ -34,3 +34,11 @@ def test_packed_pieces_hold_their_tokens(spark, small_tables):
     for doc_id, text in texts.items():
         own = sorted((row.start, row.ids) for row in rows if row.doc_id == doc_id)
         assert np.frombuffer(b"".join(ids for _, ids in own), "<u4").tolist() == library.encode(text).ids + [0]
+
+
+def test_kept_documents_lose_their_bad_lines(spark, small_tables):
+    prose = ["This is a sentence with words enough to stand.", "", "Another one follows here, and it says more than the first."]
+    text = "\n".join(["Home | News | Sports | Contact", *prose, "All rights reserved."])
+    docs = spark.createDataFrame([(1, text, len(text))], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.quality_rules(spark, docs, small_tables).collect()
+    assert [tuple(row) for row in left] == [(1, "\n".join(prose), len("\n".join(prose)))]
