@@ -35,9 +35,9 @@ def one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> Data
 
 
 def repeated_strings(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut long strings that occur more than once out of the texts."""
+    """Cut strings that occur more than once out of the texts, from 200 bytes: some 50 short words."""
     whole = F.pandas_udf(lambda kept: kept.map(lambda raw: raw.decode("utf-8", "ignore")), "string")
-    cut = without_repeats(docs).withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(whole("kept")))
+    cut = without_repeats(docs, length=200).withColumn("text", F.when(F.col("removed").isNull(), F.col("text")).otherwise(whole("kept")))
     return cut.withColumn("n_chars", F.length("text").cast("long")).select(docs.columns)
 
 

@@ -40,7 +40,7 @@ SUFFIX = "lead long, whole long, doc_id long, start long, n long"
 
 def runs(text: bytes, length: int) -> Iterator[np.ndarray]:
     """Rows (lead, whole, start, n): n strings in a row that share a representative."""
-    lead = min(LEAD, length)
+    lead = min(LEAD, max(1, length // 2))  # a longer one leaves few starts to choose from
     for at in range(0, len(text) - length + 1, SLICE):
         hashes = SpanHashes(text[at:at + SLICE + length - 1])
         leads = hashes.windows(lead)

@@ -42,3 +42,10 @@ def test_kept_documents_lose_their_bad_lines(spark, small_tables):
     docs = spark.createDataFrame([(1, text, len(text))], "doc_id long, text string, n_chars long")
     left = corpus_pipeline.quality_rules(spark, docs, small_tables).collect()
     assert [tuple(row) for row in left] == [(1, "\n".join(prose), len("\n".join(prose)))]
+
+
+def test_shared_passages_of_fifty_words_are_cut(spark, small_tables):
+    passage = " ".join(f"w{i:03}" for i in range(51))
+    docs = spark.createDataFrame([(1, f"One. {passage}", 0), (2, f"Two. {passage}", 0)], "doc_id long, text string, n_chars long")
+    left = corpus_pipeline.repeated_strings(spark, docs, small_tables).collect()
+    assert sorted(row.text for row in left) == ["One", "Two"]
