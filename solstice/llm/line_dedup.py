@@ -1,7 +1,9 @@
 """Lines that occur in several places are kept once, where they come first.
 
-Lines are compared by a digest of their words in lower case, over all documents.  What is
-removed is given as spans of the original text.
+Lines are compared by a digest of their words in lower case, over all documents.  Lines of
+one or two words often agree by chance, so they are compared together with the lines before
+or after them, and go where a whole block is repeated.  What is removed is given as spans of
+the original text.
 """
 
 from __future__ import annotations
@@ -13,15 +15,29 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def long_lines(text: str | None, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, length with the line end, digest) of each line with enough words."""
-    found, start = [], 0
+def line_digests(text: str | None, min_words: int) -> list[tuple[int, int, bytes]]:
+    """(start, length with the line end, digest) of each line with words.
+
+    A line under ``min_words`` has up to two digests: with as many of the next lines as make
+    up enough words, and with as many of the lines before.
+    """
+    lines, start = [], 0
     for line in (text or "").splitlines(keepends=True):
-        words = line.lower().split()
-        if len(words) >= min_words:
-            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
-            found.append((start, len(line), digest))
+        if words := line.lower().split():
+            lines.append((start, len(line), len(words), " ".join(words)))
         start += len(line)
+    found = []
+    for at, (start, length, own, words) in enumerate(lines):
+        compared = [words] if own >= min_words else []
+        for step, mark in ((1, ">"), (-1, "<")) if own < min_words else ():
+            block, total, other = [mark + words], own, at + step
+            while total < min_words and 0 <= other < len(lines):
+                block.append(lines[other][3])
+                total, other = total + lines[other][2], other + step
+            if total >= min_words:
+                compared.append("\n".join(block))
+        found += [(start, length, hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest())
+                  for text in compared]
     return found
 
 
@@ -38,18 +54,20 @@ def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(*pair) for pair in zip(texts, spans)], dtype=object)
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 20, id_column: str = "doc_id",
+def remove_repeated_lines(documents: DataFrame, min_words: int = 3, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``documents`` with repeated lines cut from the text, and ``removed``: their spans, or null.
 
     Of equal lines with at least ``min_words`` words, the first by (id, position) stays.
+    A shorter line goes if it and its next lines, or it and those before, have an earlier
+    place too; lines without words stay.
     Spans count characters of the original text and take the line end with them.  A text
     that loses every line is left empty; null texts and rows with a null id stay as they
     are.  Rows with the same id count as one document.
     """
     @F.pandas_udf("array<struct<start: int, length: int, digest: binary>>")
     def lines(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: long_lines(text, min_words))
+        return texts.map(lambda text: line_digests(text, min_words))
 
     rows = documents.select(F.col(id_column).alias("_id"), F.inline(lines(text_column))).where("_id is not null")
     place = F.struct("_id", "start")

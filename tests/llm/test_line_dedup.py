@@ -13,3 +13,11 @@ def test_the_first_place_keeps_a_line(spark):
     spans = [(s.start, s.length) for s in found[1].removed]
     assert [texts[1][a:a + n] for a, n in spans] == [line.upper() + "\n", "  " + line]
     assert remove_repeated_lines(rows.limit(0)).count() == 0
+
+
+def test_short_lines_go_with_their_block(spark):
+    block = "Roses\nare red,\nviolets are blue.\nThe end."
+    texts = [f"Poem\n{block}\nMore of the first.", f"Verse\n{block}\nMore of the second.", "The end.\nRoses", "See below.\nViolets are blue."]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(rows).collect()}
+    assert found == {0: texts[0], 1: "Verse\nMore of the second.", 2: texts[2], 3: "See below.\n"}
