@@ -21,6 +21,8 @@ from solstice.llm.components import saved
 
 LEVEL = 3
 DICTIONARY_BYTES = 64_000
+#: Texts are packed in pieces, as later parts of a long one would match its own beginning, not the dictionary.
+PIECE_BYTES = 4096
 
 
 @dataclass(frozen=True)
@@ -35,7 +37,8 @@ class QualityModel:
     def difference(self, text: str | None) -> float:
         """Bytes that the good dictionary saves against the bad one, per byte of text."""
         raw = (text or "").encode("utf-8", "surrogatepass")
-        bad, good = (len(compressor(words).compress(raw)) for words in (self.bad, self.good))
+        pieces = [raw[at:at + PIECE_BYTES] for at in range(0, len(raw), PIECE_BYTES)] or [raw]
+        bad, good = (sum(len(compressor(words).compress(piece)) for piece in pieces) for words in (self.bad, self.good))
         return (bad - good) / (len(raw) + 50)
 
     def score(self, difference):

@@ -25,6 +25,14 @@ def test_held_out_texts_are_told_apart(spark):
     assert sum((r.score >= 0.7) == (r.quality == 1) for r in rows) >= 190
 
 
+def test_long_texts_are_scored_over_their_whole_length(spark):
+    model = fit_quality_model(spark.createDataFrame(made_up_texts(600, 1), "text string, quality int"))
+    good, bad = (" ".join(text for text, label in made_up_texts(4000, 3) if label == mark) for mark in (1, 0))
+    texts = spark.createDataFrame([(1, good), (2, bad), (3, good[:5000] + bad)], "id int, text string")
+    scores = {r.id: r.score for r in texts.select("id", quality_score("text", model).alias("score")).collect()}
+    assert scores[1] >= 0.7 and scores[2] < 0.3 and scores[3] < 0.3
+
+
 def test_odd_texts_and_labels(spark, odd_documents):
     labelled = odd_documents.withColumn("quality", F.when(F.col("doc_id") < 9, F.col("doc_id") % 2))
     for rows in (labelled, labelled.limit(0), labelled.where("quality = 1")):
