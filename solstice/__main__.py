@@ -4,6 +4,8 @@
     python -m solstice winter-max <store> <output> <station_metadata> [parts] [--column N]
     python -m solstice ingest <landing_folder> <store> [--quarantine] [--rows-per-file N]
     python -m solstice export <store> <output>
+    python -m solstice refresh <store> <landing_folder> <station_metadata> <output> [--column N] [--rows-per-file N]
+    python -m solstice import-legacy <folder> <store>
     python -m solstice list
 
 With spark-submit the same module runs on a cluster; set spark.checkpoint.dir
@@ -62,6 +64,16 @@ def main(argv: list[str] | None = None) -> int:
     ex = sub.add_parser("export", help="write a store's data lines as year<TAB>station,line text")
     ex.add_argument("store")
     ex.add_argument("output")
+    ref = sub.add_parser("refresh", help="merge new bundles into a store and report how the yearly winners change")
+    ref.add_argument("store")
+    ref.add_argument("landing")
+    ref.add_argument("metadata")
+    ref.add_argument("output", help="folder for the merged store, the winners and the changes")
+    ref.add_argument("--column", type=int, default=6, help="position of the measure in a line, from 0")
+    ref.add_argument("--rows-per-file", type=int, default=1_000_000, help="most lines in one file of the store")
+    leg = sub.add_parser("import-legacy", help="convert a folder of the old key/value store into a line store")
+    leg.add_argument("folder")
+    leg.add_argument("store")
     sub.add_parser("list", help="list the job names")
     args = parser.parse_args(argv)
 
@@ -95,6 +107,19 @@ def main(argv: list[str] | None = None) -> int:
         from solstice.sources import store as io
 
         store_jobs.write_export_by_year(io.read_store(spark, args.store), args.output)
+    elif args.command == "refresh":
+        from solstice.plans import refresh, results
+        from solstice.sources import archives, stations
+
+        refresh.refresh_winners(
+            results.load_lines(spark, args.store), archives.read_landing_folder(spark, args.landing),
+            stations.read_stations(results.load_station_lines(spark, args.metadata)), args.output, args.column,
+            args.rows_per_file).orderBy("year").show(1000)
+    elif args.command == "import-legacy":
+        from solstice.plans import legacy as import_jobs
+        from solstice.sources import legacy
+
+        import_jobs.import_legacy_store(legacy.read_legacy_folder(spark, args.folder), args.store)
     return 0
 
 

@@ -1,7 +1,7 @@
 """Entry points: one function per job, each taking (spark, tables_folder).
 
 ``tables_folder`` holds the input tables as Parquet (``reading_lines``,
-``station_csv``, ``archives``, ``index_pages``, ``landed_files``).  Each function
+``station_csv``, ``archives``, ``index_pages``, ``landed_files``, ``legacy_store``).  Each function
 returns a lazy DataFrame; jobs whose purpose is to write (stores, exports,
 quarantine tables) write under the session's shared folder first and return
 what they wrote, read back.
@@ -15,10 +15,14 @@ from pyspark.sql import functions as F
 from solstice.functions.formatting import station_text as render_station
 from solstice.operators import readings as R
 from solstice.operators import stations as S
+from solstice.plans import audits as AU
 from solstice.plans import climate as C
 from solstice.plans import downloads as D
+from solstice.plans import hourly as H
 from solstice.plans import ingest as I
+from solstice.plans import legacy as LG
 from solstice.plans import quality as Q
+from solstice.plans import refresh as RF
 from solstice.plans import results
 from solstice.plans import store as SP
 from solstice.plans import winter as W
@@ -303,6 +307,75 @@ def approx_stations_per_year(spark: SparkSession, folder: str) -> DataFrame:
     return SP.approx_stations_per_year(_lines(spark, folder))
 
 
+def legacy_store_import(spark: SparkSession, folder: str) -> DataFrame:
+    """Convert the old key/value store into a line store, with its broken files listed in ``_rejects``."""
+    out = run_dir(spark, "legacy_store_import") + "/store"
+    LG.import_legacy_store(T.legacy_files(spark, folder), out)
+    return io.read_store(spark, out).drop("ingested_at")
+
+
+def merge_legacy_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the store with the station-years that only the old one holds; report where the two differ."""
+    return LG.merge_legacy_store(_lines(spark, folder), T.legacy_files(spark, folder), run_dir(spark, "merge_legacy_store"))
+
+
+# --- the clean hourly table and reports on it -----------------------------------------
+
+
+def hourly_readings(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean hourly table, and data lines without a date or hour beside it; return the table."""
+    out = run_dir(spark, "hourly_readings")
+    lines = _lines(spark, folder)
+    H.hourly_readings(lines, _stations(spark, folder)).write.parquet(out + "/hours")
+    H.undated_lines(lines).write.parquet(out + "/undated")
+    return spark.read.parquet(out + "/hours")
+
+
+def filled_hours(spark: SparkSession, folder: str) -> DataFrame:
+    """Global radiation of every hour of each stored station-year, missing ones interpolated."""
+    return H.filled_hours(_lines(spark, folder))
+
+
+def typical_year(spark: SparkSession, folder: str) -> DataFrame:
+    """A typical solar year per station, joined from real months."""
+    return H.typical_year(_lines(spark, folder))
+
+
+def clearness_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Change of sky clearness per decade at each station."""
+    return H.clearness_trend(_lines(spark, folder))
+
+
+def panel_energy(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly energy on a panel tilted at the station's latitude, against flat ground."""
+    return H.panel_energy(_lines(spark, folder), _stations(spark, folder))
+
+
+def radiation_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours whose global, direct and diffuse radiation contradict each other."""
+    return H.radiation_checks(_lines(spark, folder))
+
+
+def storage_need(spark: SparkSession, folder: str) -> DataFrame:
+    """Days of load that an off-grid site must store in each year."""
+    return H.storage_need(_lines(spark, folder))
+
+
+def misfiled_station_years(spark: SparkSession, folder: str) -> DataFrame:
+    """How many days of each station-year also occur under another one."""
+    return AU.misfiled_station_years(_lines(spark, folder))
+
+
+def nearest_eligible_station(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest usable station for each station-year that the winter job ignores."""
+    return AU.nearest_eligible_station(_lines(spark, folder), _stations(spark, folder))
+
+
+def instrument_breaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Periods of level gaps between measured and modeled radiation at each station."""
+    return AU.instrument_breaks(_lines(spark, folder))
+
+
 # --- result files -------------------------------------------------------------------
 
 
@@ -315,6 +388,12 @@ def max_value_by_year_text(spark: SparkSession, folder: str) -> DataFrame:
     return io.read_keyed_text(spark, out, "year", "text")
 
 
+def refresh_winners(spark: SparkSession, folder: str) -> DataFrame:
+    """Merge the landed bundles into a copy of the store, and report how the yearly winners change."""
+    return RF.refresh_winners(_lines(spark, folder), T.archives(spark, folder), _stations(spark, folder),
+                              run_dir(spark, "refresh_winners"))
+
+
 # --- landed archives ----------------------------------------------------------------
 
 
@@ -359,9 +438,7 @@ def ingest_archives_quarantine(spark: SparkSession, folder: str) -> DataFrame:
 def upsert_store(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the landed bundles into a copy of the store, replacing the station-years they carry."""
     out = run_dir(spark, "upsert_store") + "/store"
-    archives = T.archives(spark, folder)
-    io.write_store(I.upsert_store(_lines(spark, folder), archives), out,
-                   side_tables={"_rejects": I.rejected_archives(archives)})
+    I.merge_archives(_lines(spark, folder), T.archives(spark, folder), out)
     return io.read_store(spark, out)
 
 

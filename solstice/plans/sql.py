@@ -433,7 +433,17 @@ GROUP BY content, length HAVING count(*) >= 2"""
 
 def sql_statements() -> dict[str, str]:
     """Job name to its DuckDB statement, for every job whose result SQL can state exactly."""
+    from solstice.plans import hourly_sql as H
+
     return {
+        "hourly_readings": H.HOURLY_READINGS_SQL,
+        "filled_hours": H.FILLED_HOURS_SQL,
+        "typical_year": H.TYPICAL_YEAR_SQL,
+        "clearness_trend": H.CLEARNESS_TREND_SQL,
+        "panel_energy": H.PANEL_ENERGY_SQL,
+        "radiation_checks": H.RADIATION_CHECKS_SQL,
+        "misfiled_station_years": H.MISFILED_STATION_YEARS_SQL,
+        "nearest_eligible_station": H.NEAREST_ELIGIBLE_STATION_SQL,
         "read_stations": READ_STATIONS_SQL,
         "eligible_stations": ELIGIBLE_STATIONS_SQL,
         "station_csv_rejects": STATION_CSV_REJECTS_SQL,

@@ -74,8 +74,11 @@ def max_value_by_year(
 
 def max_value_by_year_text(lines: DataFrame, stations: DataFrame, **kwargs) -> DataFrame:
     """(year, text): the winner's station text and total, or ``?`` without a valid winner."""
-    totals = seasonal_totals(lines, stations, **kwargs)
-    winners = yearly_winners(totals)
+    return winners_text(yearly_winners(seasonal_totals(lines, stations, **kwargs)), stations)
+
+
+def winners_text(winners: DataFrame, stations: DataFrame) -> DataFrame:
+    """(year, text) of winners (year, station_id, total) as the result files print them."""
     meta = stations.withColumn("_known", F.lit(True))
     joined = S.attach_station(winners, meta)
     return joined.select(

@@ -14,6 +14,7 @@ STATION_TABLE = "station_csv"
 ARCHIVE_TABLE = "archives"
 PAGE_TABLE = "index_pages"
 LANDED_TABLE = "landed_files"
+LEGACY_TABLE = "legacy_store"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -39,6 +40,11 @@ def archives(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, ARCHIVE_TABLE)
 
 
+def legacy_files(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of the old key/value store as (path, length, content) rows."""
+    return read_table(spark, folder, LEGACY_TABLE)
+
+
 def index_pages(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, PAGE_TABLE)
 

@@ -1,31 +1,86 @@
-"""The old SequenceFile store of whole files: exact round trip into the line store."""
+"""The old key/value store: reading its files, setting broken ones aside, and merging it."""
 
 from __future__ import annotations
 
+import datetime
+import struct
+import zlib
+
+import pytest
+
+from solstice.plans import legacy as plans
 from solstice.sources import legacy as L
+from solstice.sources import store as io
+
+from .builders import HEADER, ROW_MIDDAY, ROW_MORNING, store_frame
+
+MARK = bytes(range(16))
+
+
+def number(n: int) -> bytes:
+    """A length as the old store writes it."""
+    if n < 128:
+        return bytes([n])
+    digits = n.to_bytes((n.bit_length() + 7) // 8, "big")
+    return bytes([144 - len(digits)]) + digits
+
+
+def text(value: str) -> bytes:
+    return number(len(value)) + value.encode()
+
+
+def old_file(*blocks: list[tuple[int, int, bytes]], codec: str = "org.apache.hadoop.io.compress.DefaultCodec") -> bytes:
+    """A store file made for the test, with blocks of (station, year, body) records."""
+    out = b"SEQ\x06" + text("StationYearKey") + text("BytesWritable") + b"\1\1" + text(codec) + bytes(4) + MARK
+    for records in blocks:
+        keys = [struct.pack(">qi", station, year) for station, year, _ in records]
+        values = [struct.pack(">i", len(body)) + body for *_, body in records]
+        parts = (b"".join(number(len(x)) for x in keys), b"".join(keys), b"".join(number(len(x)) for x in values), b"".join(values))
+        packed = [zlib.compress(part) for part in parts]
+        out += b"\xff" * 4 + MARK + number(len(records)) + b"".join(number(len(part)) + part for part in packed)
+    return out
+
+
+def files(spark, **contents: bytes):
+    rows = [(f"legacy/old/{name}", len(content), content) for name, content in contents.items()]
+    return spark.createDataFrame(rows, "path string, length long, content binary")
+
+
+@pytest.mark.parametrize("key", [(810025, 2005), (0, 0), (-3, -1), (2**63 - 1, 2**31 - 1)])
+def test_keys_and_bodies_survive_a_round_trip(key):
+    bodies = [b"", b"one line\n", b"\xff\0" * 70000]
+    content = old_file([(*key, body) for body in bodies], [(*key, b"next block")])
+    assert list(L.read_records(content)) == [(*key, body) for body in [*bodies, b"next block"]]
+
+
+def test_import_reads_whole_blocks_and_lists_broken_files(spark, scratch):
+    whole = [(810025, 2005, b"h\r\n2005-01-01,1\r\n\r\nlast"), (7, 2006, b"caf\xe9\n"), (7, 2006, b"again\n")]
+    cut = old_file([(8, 2007, b"kept\n")], [(9, 2008, b"lost\n")])[:-3]
+    old = files(spark, a=old_file(whole), b=cut, c=b"", d=old_file(), e=old_file([(1, 1, b"x")], codec="other"), f=b"SEQ\x04")
+    plans.import_legacy_store(old, scratch + "/store")
+    got = {(r.station_id, r.year, r.source, r.line_no, r.line) for r in io.read_store(spark, scratch + "/store").collect()}
+    assert got == {
+        (810025, 2005, "legacy/old/a!810025_2005", 1, "h"), (810025, 2005, "legacy/old/a!810025_2005", 2, "2005-01-01,1"),
+        (810025, 2005, "legacy/old/a!810025_2005", 3, ""), (810025, 2005, "legacy/old/a!810025_2005", 4, "last"),
+        (7, 2006, "legacy/old/a!7_2006", 1, "caf\N{REPLACEMENT CHARACTER}"), (7, 2006, "legacy/old/a!7_2006#2", 1, "again"),
+        (8, 2007, "legacy/old/b!8_2007", 1, "kept")}
+    broken = {r.path[-1]: r.error for r in spark.read.parquet(scratch + "/store/_rejects").collect()}
+    assert set(broken) == set("bcef") and "EOFError" in broken["b"]
 
 
-def test_legacy_store_round_trip(spark, scratch):
-    files = spark.createDataFrame(
-        [(810025, 2005, "h\r\n2005-01-01,1\r\n\r\nlast"), (7, 2006, "only\n"), (8, 2007, "a\rb\xe9\n")],
-        "station_id long, year int, text string",
-    )
-    path = scratch + "/old.seq"
-    L.write_legacy_store(files, path)
-    lines = sorted((r["station_id"], r["year"], r["source"], r["line_no"], r["line"])
-                   for r in L.import_legacy_store(spark, path).collect())
-    assert lines == [
-        (7, 2006, "old.seq!7_2006", 1, "only"),
-        (8, 2007, "old.seq!8_2007", 1, "a"),
-        (8, 2007, "old.seq!8_2007", 2, "b\xe9"),
-        (810025, 2005, "old.seq!810025_2005", 1, "h"),
-        (810025, 2005, "old.seq!810025_2005", 2, "2005-01-01,1"),
-        (810025, 2005, "old.seq!810025_2005", 3, ""),
-        (810025, 2005, "old.seq!810025_2005", 4, "last"),
-    ]
-
-
-def test_records_with_unreadable_keys_are_skipped(spark):
-    records = spark.createDataFrame([("readme", b"x\n"), ("5_2001", b"y\n")], "key string, body binary")
-    got = [(r["station_id"], r["line"]) for r in L.legacy_lines(records, "s").collect()]
-    assert got == [(5, "y")]
+def test_merge_adds_what_only_the_old_store_has(spark, scratch):
+    stored = store_frame(spark, {(1, 2001): [HEADER, ROW_MORNING, ROW_MORNING], (2, 2002): [ROW_MORNING], (4, 2004): [HEADER]})
+    body = "\r\n".join([ROW_MORNING, HEADER]).encode()
+    other = "\n".join([ROW_MIDDAY, ROW_MIDDAY, ROW_MORNING + "0"]).encode()
+    old = files(spark, a=old_file([(1, 2001, body), (2, 2002, other), (3, 2003, body), (4, 2004, body)], [(3, 2003, other)]), z=b"")
+    report = plans.merge_legacy_store(stored, old, scratch + "/first")
+    assert sorted(map(tuple, report.collect())) == [
+        (1, 2001, "same", 0, 0), (2, 2002, "differs", 2, 1), (3, 2003, "added", 1, 0), (4, 2004, "differs", 1, 0)]
+    merged = io.read_store(spark, scratch + "/first/store")
+    new = [tuple(r)[2:] for r in merged.where("station_id = 3").orderBy("line_no").collect()]
+    assert new == [("legacy/old/a!3_2003", 1, ROW_MORNING, None), ("legacy/old/a!3_2003", 2, HEADER, None)]
+    assert merged.where("station_id != 3").exceptAll(stored).isEmpty() and merged.count() == stored.count() + 2
+    again = plans.merge_legacy_store(merged, old, scratch + "/second")
+    assert {r.status for r in again.collect()} == {"same", "differs"}
+    assert io.read_store(spark, scratch + "/second/store").count() == merged.count()
+    assert merged.where("ingested_at is not null").first().ingested_at > datetime.datetime(2000, 1, 1)

@@ -66,17 +66,15 @@ def test_store_rewrite_is_laid_out_by_key_range(spark, small_tables):
     assert "rangepartitioning(year" in plan
 
 
-def test_gaps_aggregate_per_hour_before_the_shuffle(spark, small_tables):
-    spark.conf.set("spark.sql.adaptive.enabled", "false")
-    try:
-        plan = _plan(jobs.station_year_gaps(spark, small_tables))
-    finally:
-        spark.conf.set("spark.sql.adaptive.enabled", "true")
-    rows = plan.splitlines()
-    exchanges = [i for i, r in enumerate(rows) if "Exchange hashpartitioning" in r]
-    window = next(i for i, r in enumerate(rows) if r.strip(" +-:").startswith("Window"))
-    assert len(exchanges) == 2
-    # Plans print top-down: the window sits above both exchanges, and a partial
-    # aggregate sits below the first (lowest) one.
-    assert window < min(exchanges)
-    assert any("partial_max" in r for r in rows[max(exchanges):])
+def test_gaps_shrink_to_a_number_a_day_before_the_shuffle(spark, small_tables):
+    plan = _plan(jobs.station_year_gaps(spark, small_tables))
+    # Plans print top-down: what stands after the last exchange runs before any shuffle.
+    before_shuffles = plan[plan.rindex("Exchange hashpartitioning"):]
+    assert "partial_bit_or" in before_shuffles
+
+
+def test_reports_on_hours_move_the_lines_once(spark, small_tables):
+    plan = _plan(jobs.panel_energy(spark, small_tables))
+    moving_lines = [row for row in plan.splitlines() if "Exchange" in row and "REPARTITION" in row]
+    assert len(moving_lines) == 1
+    assert "Python" not in plan
