@@ -11,10 +11,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solstice.llm import filter_audit as FA
 from solstice.llm import line_dedup as LD
 from solstice.llm import line_quality as LQ
 from solstice.llm import near_dedup as ND
-from solstice.llm import packing
+from solstice.llm import packing, phrases
 from solstice.llm import piece_encoding as PE
 from solstice.llm import quality_model as QM
 from solstice.llm import sharding
@@ -22,6 +23,7 @@ from solstice.llm import suffix_dedup
 from solstice.llm import token_store
 from solstice.llm import top_k
 from solstice.llm.components import saved
+from solstice.llm.ngram_join import ngram_join
 from solstice.session import run_dir
 from solstice.sources.tables import read_table
 
@@ -128,3 +130,25 @@ def repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return cut.select("doc_id", size.alias("n_bytes"), (size - F.length("kept")).alias("n_removed"),
                       F.coalesce(F.size("removed"), F.lit(0)).cast("long").alias("n_spans"),
                       F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def filter_interactions(spark: SparkSession, folder: str) -> DataFrame:
+    """What five text filters remove from each source in each order, and how they overlap."""
+    facts = F.pandas_udf(FA.text_facts, "words long, distinct_words long, chars long, capitals long, symbols long, digest binary")
+    labels = read_table(spark, folder, "labels").groupBy("doc_id").agg(
+        F.max(F.col("quality") == 1).alias("good"), F.max(F.col("toxic") == 1).alias("toxic"))
+    docs = documents(spark, folder).select("doc_id", F.col("source").alias("part"), facts("text").alias("fact")).select(
+        "doc_id", "part", "fact.*").join(labels, "doc_id", "left")
+    return FA.filter_interactions(docs, {
+        "A": F.col("words") < 50, "B": 100 * F.col("distinct_words") < 65 * F.col("words"),
+        "C": 100 * F.col("capitals") > 5 * F.col("chars"), "D": F.col("symbols") > 0}, copies="E")
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The phrases of each language whose words stand together most remarkably."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def linked_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group that each document belongs to by links of 80 % shared five-word runs."""
+    return ngram_join(documents(spark, folder))

@@ -21,14 +21,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from solstice.llm.components import components, saved
-from solstice.llm.span_hashes import SpanHashes, mix
-from solstice.operators.stations import bounded_broadcast
+from solstice.llm.set_groups import distinct_sets, links_in_groups, with_components
+from solstice.llm.shingles import shingles
+from solstice.llm.span_hashes import mix
 
-WORDS = 5
 COORDINATES = 32
 FACTORS = mix(np.arange(1, COORDINATES + 1, dtype=np.uint64)) | np.uint64(1)
-#: Fingerprints of one chunk of documents that are compared together; 8 bytes each.
-CHUNK = 4_000_000
 
 
 def least_matches(percent: int) -> int:
@@ -41,20 +39,6 @@ def least_matches(percent: int) -> int:
     return COORDINATES
 
 
-def shingles(text: str | None) -> np.ndarray:
-    """Sorted fingerprints of a text's distinct runs of five lower-case words.
-
-    A shorter text is one run; one without words has none.
-    """
-    words = (text or "").encode("utf-8", "surrogatepass").lower().split()
-    if not words:
-        return np.zeros(0, np.uint64)
-    ends = np.cumsum(np.fromiter(map(len, words), np.int64, len(words)) + 1)
-    starts = np.concatenate([[0], ends[:-1]])
-    runs = max(1, len(words) - WORDS + 1)
-    return np.unique(SpanHashes(b" ".join(words) + b" ").of(starts[:runs], ends[-runs:] - 1))
-
-
 def signature(found: np.ndarray) -> np.ndarray:
     """The least value of each coordinate's own order of all fingerprints."""
     least = np.full(COORDINATES, np.iinfo(np.uint64).max, np.uint64)
@@ -72,10 +56,6 @@ def describe(texts: pd.Series) -> pd.DataFrame:
     return pd.DataFrame(rows, columns=["n_shingles", "digest", "signature"])
 
 
-def pack_shingles(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: shingles(text).tobytes())
-
-
 def candidate_groups(sets: DataFrame, matches: int) -> DataFrame:
     """``id`` and ``component`` of the sets (``id``, ``signature``) that posting lists connect."""
     posted = sets.select("id", F.posexplode("signature").alias("at", "value")).select(
@@ -130,31 +110,10 @@ def near_duplicates(documents: DataFrame, percent: int = 85, id_column: str = "d
     twice: for all signatures, and for the sets of those that may have a partner.
     """
     described = F.pandas_udf(describe, "n_shingles long, digest binary, signature array<long>")
-    packed_shingles = F.pandas_udf(pack_shingles, "binary")
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     rows = saved(texts.select("id", described("text").alias("d")).select("id", "d.*"), "signatures")
-    # Equal sets count once, by their smallest id.
-    first = F.min(F.struct("id", "signature", "n_shingles")).alias("first")
-    sets = saved(rows.where("n_shingles > 0").groupBy("digest").agg(first).select("digest", "first.*"), "sets")
-
-    groups = candidate_groups(sets, least_matches(percent)).withColumnRenamed("component", "grp")
-    sized = groups.join(sets.select("id", "n_shingles"), "id")
-    chunks = sized.groupBy("grp").agg(F.ceil(F.sum("n_shingles") / CHUNK).alias("chunks"))
-    # Large groups are cut into chunks, and every two chunks meet in one task.
-    chunk = F.pmod(F.xxhash64("id"), F.col("chunks"))
-    pairs = F.explode(F.transform(F.sequence(F.lit(0).cast("long"), F.col("chunks") - 1),
-                                  lambda other: F.struct(F.least(other, chunk).alias("i"), F.greatest(other, chunk).alias("j"))))
-    members = saved(sized.join(chunks, "grp").select("id", "grp", "chunks"), "members")
-    held = texts.join(bounded_broadcast(members), "id").select("id", "grp", "chunks", packed_shingles("text").alias("found"))
-    dealt = held.select("id", "found", "grp", pairs.alias("pair"))
-
-    def compared(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("id")
-        sets = [np.frombuffer(found, np.uint64) for found in group["found"]]
-        return pd.DataFrame(links_within(group["id"].to_numpy(), sets, percent), columns=["a", "b"], dtype="int64")
-
-    links = dealt.groupBy("grp", "pair").applyInPandas(compared, "a long, b long")
-    reached = components(links)
-    named = sets.join(reached, "id", "left").select("digest", F.coalesce("component", "id").alias("component"))
-    return rows.join(named, "digest", "left").select(
-        F.col("id").alias("doc_id"), "n_shingles", F.coalesce("component", "id").alias("component_id"))
+    sets = distinct_sets(rows, "signature")
+    groups = candidate_groups(sets, least_matches(percent))
+    links = links_in_groups(texts, groups.join(sets.select("id", "n_shingles"), "id"),
+                            lambda ids, found: links_within(ids, found, percent))
+    return with_components(rows, sets, components(links))

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from solstice.llm import near_dedup
+from solstice.llm import set_groups
 from solstice.llm.components import components
 from solstice.llm.near_dedup import least_matches, near_duplicates
 
@@ -31,7 +31,7 @@ def test_components_of_chains_stars_and_loops(spark):
 
 
 def test_same_groups_as_comparing_all_pairs(spark, monkeypatch):
-    monkeypatch.setattr(near_dedup, "CHUNK", 3000)  # several chunks for the large group
+    monkeypatch.setattr(set_groups, "CHUNK", 3000)  # several chunks for the large group
     draw = random.Random(6)
     words = [f"w{i}" for i in range(400)]
     base = [draw.choice(words) for _ in range(150)]
