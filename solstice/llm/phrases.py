@@ -2,7 +2,7 @@
 
 Phrases are counted in a trie of containers.  A container is a hash table of how phrases go on after
 their first word; one that grows too large bursts into containers for the first two words.  A full
-trie is written as one run in the order of its phrases and starts anew.  Runs are cut into ranges
+trie is written as one run, container by container, and starts anew.  Runs are cut into ranges
 of phrases and merged there, so a common first word takes several tasks.
 
 Most phrases are rare, and a phrase is at most as frequent as any part of it.  So words and pairs
@@ -34,6 +34,7 @@ BITS, BLOCK_BITS = 27, 17
 BURST, FULL = 4096, 1_000_000
 #: Bits for a word's number in a trie, so that three fit in a tail.
 ID_BITS = 21
+ID = (1 << ID_BITS) - 1
 END = hashed([b""])[0]
 
 
@@ -98,7 +99,10 @@ def frequent_bitmap(texts: DataFrame, least: int) -> np.ndarray:
 
 
 class PhraseTrie:
-    """Counts phrases of up to three words by their first word or, where those are many, their first two."""
+    """Counts phrases of up to three words by their first word or, where those are many, their first two.
+
+    A phrase is a code: the numbers of its words side by side, 0 where it has fewer.
+    """
 
     def __init__(self) -> None:
         self.ids: dict[bytes, int] = {b"": 0}
@@ -106,35 +110,48 @@ class PhraseTrie:
         self.burst: set[int] = set()
         self.size = 0
 
-    def add(self, first: int, second: int, third: int, times: int) -> None:
-        if first in self.burst and second:
-            prefix, tail = first << ID_BITS | second, third
-        else:
-            prefix, tail = first, second << ID_BITS | third
-        box = self.boxes.setdefault(prefix, {})
-        known = len(box)
-        box[tail] = box.get(tail, 0) + times
-        self.size += len(box) - known
-        if len(box) > BURST and prefix < 1 << ID_BITS and prefix not in self.burst:
-            self.burst.add(prefix)
-            del self.boxes[prefix]
-            self.size -= len(box)
-            for tail, n in box.items():
-                self.add(first, tail >> ID_BITS, tail & (1 << ID_BITS) - 1, n)
+    def add(self, codes: np.ndarray, times: np.ndarray) -> None:
+        """Count distinct codes, in ascending order, so many more times."""
+        first, pair = codes >> 2 * ID_BITS, codes >> ID_BITS
+        deep = np.isin(first, np.fromiter(self.burst, np.int64, len(self.burst))) & (pair & ID > 0)
+        prefixes = np.where(deep, pair, first)
+        starts = np.flatnonzero(np.diff(prefixes, prepend=-1))
+        ends = np.append(starts[1:], len(codes)).tolist()
+        tails = np.where(deep, codes & ID, codes & (1 << 2 * ID_BITS) - 1).tolist()
+        times = times.tolist()
+        for prefix, start, end in zip(prefixes[starts].tolist(), starts.tolist(), ends):
+            box = self.boxes.setdefault(prefix, {})
+            known, count = len(box), box.get
+            for tail, n in zip(tails[start:end], times[start:end]):
+                box[tail] = count(tail, 0) + n
+            self.size += len(box) - known
+            if len(box) > BURST and prefix <= ID and prefix not in self.burst:
+                self.burst.add(prefix)
+                self.size -= len(self.boxes.pop(prefix))
+                self.add(*self.sorted_codes(prefix, box))
+
+    @staticmethod
+    def sorted_codes(prefix: int, box: dict[int, int]) -> tuple[np.ndarray, np.ndarray]:
+        """All codes in a container, in ascending order, and their counts."""
+        codes = np.fromiter(box, np.int64, len(box)) | prefix << (2 * ID_BITS if prefix <= ID else ID_BITS)
+        order = np.argsort(codes)
+        return codes[order], np.fromiter(box.values(), np.int64, len(box))[order]
 
     @property
     def is_full(self) -> bool:
-        return self.size > FULL or len(self.ids) > (1 << ID_BITS) - BATCH * 2
+        return self.size > FULL or len(self.ids) > ID - 2 * BATCH
 
-    def run(self) -> list[tuple[str, int]]:
-        """(phrase, count) in the order of the phrases."""
-        names = [word.decode("utf-8", "replace") for word in self.ids]
-        found, low = [], (1 << ID_BITS) - 1
-        for prefix, box in self.boxes.items():
-            for tail, n in box.items():
-                ids = (prefix, tail >> ID_BITS, tail & low) if prefix <= low else (prefix >> ID_BITS, prefix & low, tail)
-                found.append((" ".join([names[i] for i in ids if i]), n))
-        return sorted(found)
+    def run(self) -> pd.DataFrame:
+        """``phrase`` and ``n`` of all phrases, those with the same first words side by side."""
+        names = np.array([word.decode("utf-8", "replace") for word in self.ids], dtype=object)
+        parts = [self.sorted_codes(prefix, self.boxes[prefix]) for prefix in sorted(self.boxes)]
+        codes, times = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.int64)]) for i in (0, 1))
+        text = names[codes >> 2 * ID_BITS]
+        for shift in (ID_BITS, 0):
+            word = codes >> shift & ID
+            more = np.flatnonzero(word)
+            text[more] += " " + names[word[more]]
+        return pd.DataFrame({"phrase": text, "n": times})
 
 
 def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -148,7 +165,7 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
         totals: dict[str, int] = {}
 
         def run(lang: str) -> pd.DataFrame:
-            rows = pd.DataFrame(tries.pop(lang).run(), columns=["phrase", "n"])
+            rows = tries.pop(lang).run()
             rows.insert(0, "lang", lang)
             return rows
 
@@ -166,8 +183,7 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
             for length in range(2, longest + 1):
                 codes.append(ids[at] << 2 * ID_BITS | ids[at + 1] << ID_BITS | (ids[at + 2] if length == 3 else 0))
                 at = at[pair[at + 1]]
-            for code, n in zip(*(found.tolist() for found in np.unique(np.concatenate(codes), return_counts=True))):
-                trie.add(code >> 2 * ID_BITS, code >> ID_BITS & (1 << ID_BITS) - 1, code & (1 << ID_BITS) - 1, n)
+            trie.add(*np.unique(np.concatenate(codes), return_counts=True))
             if trie.is_full:
                 yield run(lang)
         for lang in list(tries):
