@@ -89,12 +89,13 @@ def token_files(spark: SparkSession, folder: str) -> DataFrame:
     return token_store.read_tokens(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
-def packed_pieces(spark: SparkSession, docs: DataFrame, tokens: F.Column | str = "ids") -> DataFrame:
+def packed_pieces(spark: SparkSession, docs: DataFrame, tokens: F.Column | str = "ids", names_are_text: bool = False) -> DataFrame:
     """The pieces of all documents in sequences of at most 2048 tokens.
 
-    ``tokens`` is what to keep of each piece's ``ids``: all of them, or an expression over them.
+    ``tokens`` is what to keep of each piece's ``ids``: all of them, or an expression over them.  With
+    ``names_are_text``, names of special tokens in a text are encoded like any other text.
     """
-    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0)
+    pieces = packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), end_id=0, names_are_text=names_are_text)
     described = pieces.select("doc_id", "piece", "start", "length", tokens)
     return packing.pack(saved(described, "pieces"), key="doc_id")
 

@@ -162,7 +162,7 @@ def pack(pieces: DataFrame, key: str, length: str = "length", capacity: int = 20
 
 
 def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacity: int = 2048,
-                 id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+                 id_column: str = "doc_id", text_column: str = "text", names_are_text: bool = False) -> DataFrame:
     """Each document's tokens and end id in pieces of at most ``capacity``.
 
     Gives ``doc_id``, ``piece``, ``start``, ``length`` and ``ids`` (little-endian unsigned
@@ -173,7 +173,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, end_id: int, capacit
                         ("ids", pa.binary())])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, end, size = word_tokens(tokenizer_file), np.uint32(end_id).tobytes(), 4 * capacity
+        words, end, size = word_tokens(tokenizer_file, names_are_text), np.uint32(end_id).tobytes(), 4 * capacity
         for batch in batches:
             rows = []
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):

@@ -34,10 +34,13 @@ class ByteLetters(dict):
 class WordTokens(dict):
     """Ids of a word, with the space before it if it has one, as bytes of 32-bit integers."""
 
-    def __init__(self, tokenizer_file: str):
+    def __init__(self, tokenizer_file: str, names_are_text: bool = False):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.tokenizer.encode_special_tokens = names_are_text
+        #: Names that the library takes out of a text before it looks for words.
+        self.names = tuple(token.content for token in self.tokenizer.get_added_tokens_decoder().values()
+                           if not (names_are_text and token.special))
         self.merge, self.letters = self.tokenizer.model.tokenize, ByteLetters()
         self.normal = self.tokenizer.normalizer.normalize_str if self.tokenizer.normalizer else str
         #: What a space before a word turns into; nothing where the vocabulary leaves spaces out.
@@ -68,13 +71,18 @@ class WordTokens(dict):
 
     def encode(self, text: str) -> bytes:
         if (text[:1].isspace() or text[-1:].isspace() or any(pair in text for pair in DOUBLE_SPACE)
-                or OTHER_SPACE.search(text)):
+                or OTHER_SPACE.search(text) or any(name in text for name in self.names)):
             return self.whole(text)
         words = text.replace("\n", "\0\n\0").replace(" ", "\0 ").split("\0")
         return b"".join(map(self.__getitem__, words))
 
 
-@lru_cache(2)
-def word_tokens(tokenizer_file: str) -> WordTokens:
-    """One encoder for each worker process, so that its words stay known from task to task."""
-    return WordTokens(tokenizer_file)
+@lru_cache(1)
+def word_tokens(tokenizer_file: str, names_are_text: bool = False) -> WordTokens:
+    """One encoder for each worker process, so that its words stay known from task to task.
+
+    A text may hold the name of a special token, such as an end mark.  The library gives it the
+    token's id; with ``names_are_text`` it is encoded like any other text, which keeps texts from
+    ending a training document early.
+    """
+    return WordTokens(tokenizer_file, names_are_text)

@@ -50,7 +50,6 @@ def test_odd_pieces(spark):
 def test_pieces_join_to_the_librarys_tokens(odd_documents, tokenizers_dir):
     file = os.path.join(tokenizers_dir, "word_bpe_49k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     found = defaultdict(list)
     for row in token_pieces(odd_documents, file, end_id=0, capacity=16).collect():
         found[row.doc_id].append((row.piece, row.start, row.length, np.frombuffer(row.ids, "<u4").tolist()))

@@ -35,7 +35,6 @@ def test_any_block_reads_alone_and_damage_shows():
 def test_store_gives_back_each_documents_tokens(spark, odd_documents, tokenizers_dir, scratch):
     file = os.path.join(tokenizers_dir, "byte_bpe_50k.json")
     library = Tokenizer.from_file(file)
-    library.encode_special_tokens = True
     twice = odd_documents.union(odd_documents.where("doc_id = 5"))
     write_tokens(twice, f"{scratch}/store", file, end_id=2)
     rows = sorted(read_tokens(spark, f"{scratch}/store").collect(), key=lambda r: r.start)

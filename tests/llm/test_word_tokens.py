@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import os
 import random
+from array import array
 
 import pytest
+from tokenizers import Tokenizer
 
 from solstice.llm.word_tokens import WordTokens
 
@@ -15,10 +17,14 @@ from .conftest import ODD_TEXTS
 CHARACTERS = "aAbZ09 \n  ,.!?;:'’sdtéÉè½²ⅷΣσςİıßДж日😀̸́‍_-|<>ªǅ\x1c\t\0"
 
 
+@pytest.mark.parametrize("names_are_text", [False, True])
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
-def test_same_ids_as_the_library(tokenizers_dir, name):
-    words, draw = WordTokens(os.path.join(tokenizers_dir, name)), random.Random(5)
+def test_same_ids_as_the_library(tokenizers_dir, name, names_are_text):
+    words, draw = WordTokens(os.path.join(tokenizers_dir, name), names_are_text), random.Random(5)
     texts = ["".join(draw.choices(CHARACTERS, k=draw.randint(1, 25))) for _ in range(10_000)]
     texts += [" ".join("".join(draw.choices(CHARACTERS[7:], k=3)).strip() or "x" for _ in range(5)) for _ in range(10_000)]
     texts += [text or "" for text in ODD_TEXTS]
     assert [text for text in texts if words.encode(text) != words.whole(text)] == []
+    library = Tokenizer.from_file(os.path.join(tokenizers_dir, name))
+    plain = array("I", library.encode("The end.<|endoftext|> Or not.", add_special_tokens=False).ids).tobytes()
+    assert (words.encode("The end.<|endoftext|> Or not.") == plain) != names_are_text
