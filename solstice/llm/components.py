@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from solstice.operators.stations import MAX_BROADCAST_BYTES
 from solstice.session import run_dir
 
 
@@ -18,6 +19,28 @@ def saved(rows: DataFrame, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def small_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
+    """From now on, this session hands rows to Python in batches of at most ``most_bytes``.
+
+    Spark's own limit is 10,000 rows or 64 MB.  With long texts, a worker would hold several times that
+    at once, and the memory stays with it for later stages.
+    """
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
+
+
+def unused(name: str, rows: DataFrame) -> str:
+    """``name``, with as many underscores after it as it takes to clash with no column of ``rows``."""
+    while name.lower() in map(str.lower, rows.columns):
+        name += "_"
+    return name
+
+
+def broadcast_arrays(rows: DataFrame, column: str, item_bytes: int) -> DataFrame:
+    """``rows`` marked for broadcast if their arrays in ``column`` are small enough together, else as they are."""
+    size = rows.agg(F.sum(F.size(column) * item_bytes + 32)).first()[0] or 0
+    return F.broadcast(rows) if size <= MAX_BROADCAST_BYTES else rows
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id reachable, for all ids in ``links`` (``a``, ``b``).
 

@@ -1,46 +1,46 @@
-"""Lines that occur in several places are kept once, where they come first.
+"""Stretches of lines that occur in several places are kept once, where they come first.
 
-Lines are compared by a digest of their words in lower case, over all documents.  Lines of
-one or two words often agree by chance, so they are compared together with the lines before
-or after them, and go where a whole block is repeated.  What is removed is given as spans of
-the original text.
+Lines are compared by a digest of their words in lower case, over all documents.  A single line
+often agrees with another by chance, so lines that an earlier place has go only where they and
+their neighbours, repeated too, hold enough words together.  What is removed is given as spans of the
+original text.
 """
 
 from __future__ import annotations
 
 import hashlib
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from solstice.llm.components import saved, unused
+from solstice.operators.stations import bounded_broadcast
 
-def line_digests(text: str | None, min_words: int) -> list[tuple[int, int, bytes]]:
-    """(start, length with the line end, digest) of each line with words.
+#: A line found more often than this is looked up apart, so that its places don't meet in one task.
+COMMON = 1000
 
-    A line under ``min_words`` has up to two digests: with as many of the next lines as make
-    up enough words, and with as many of the lines before.
-    """
-    lines, start = [], 0
+
+def line_digests(text: str | None) -> list[tuple[int, int, int, int, bytes]]:
+    """(number, start, length with the line end, words, digest) of each line with words."""
+    found, start = [], 0
     for line in (text or "").splitlines(keepends=True):
         if words := line.lower().split():
-            lines.append((start, len(line), len(words), " ".join(words)))
+            digest = hashlib.blake2b(" ".join(words).encode("utf-8", "surrogatepass"), digest_size=16).digest()
+            found.append((len(found), start, len(line), len(words), digest))
         start += len(line)
-    found = []
-    for at, (start, length, own, words) in enumerate(lines):
-        compared = [words] if own >= min_words else []
-        for step, mark in ((1, ">"), (-1, "<")) if own < min_words else ():
-            block, total, other = [mark + words], own, at + step
-            while total < min_words and 0 <= other < len(lines):
-                block.append(lines[other][3])
-                total, other = total + lines[other][2], other + step
-            if total >= min_words:
-                compared.append("\n".join(block))
-        found += [(start, length, hashlib.blake2b(text.encode("utf-8", "surrogatepass"), digest_size=16).digest())
-                  for text in compared]
     return found
 
 
+def long_stretches(lines: list[dict], min_words: int) -> list[dict]:
+    """(start, length) of those lines, in order, that stand in a row of at least ``min_words`` words."""
+    numbers, words = (np.array([line[name] for line in lines]) for name in ("number", "words"))
+    first = np.flatnonzero(np.diff(numbers, prepend=-2) != 1)
+    enough = np.repeat(np.add.reduceat(words, first) >= min_words, np.diff(first, append=len(lines)))
+    return [{"start": line["start"], "length": line["length"]} for line, cut in zip(lines, enough) if cut]
+
+
 def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     def cut(text, removed):
         if text is None or removed is None:
@@ -54,28 +54,33 @@ def without_spans(texts: pd.Series, spans: pd.Series) -> pd.Series:
     return pd.Series([cut(*pair) for pair in zip(texts, spans)], dtype=object)
 
 
-def remove_repeated_lines(documents: DataFrame, min_words: int = 3, id_column: str = "doc_id",
+def remove_repeated_lines(documents: DataFrame, min_words: int = 20, id_column: str = "doc_id",
                           text_column: str = "text") -> DataFrame:
     """``documents`` with repeated lines cut from the text, and ``removed``: their spans, or null.
 
-    Of equal lines with at least ``min_words`` words, the first by (id, position) stays.
-    A shorter line goes if it and its next lines, or it and those before, have an earlier
-    place too; lines without words stay.
+    Of equal lines, the first by (id, position) stays.  The others go if they and the repeated lines
+    right before and after them hold at least ``min_words`` words; lines without words don't part them, and stay.
     Spans count characters of the original text and take the line end with them.  A text
     that loses every line is left empty; null texts and rows with a null id stay as they
     are.  Rows with the same id count as one document.
     """
-    @F.pandas_udf("array<struct<start: int, length: int, digest: binary>>")
-    def lines(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda text: line_digests(text, min_words))
-
-    rows = documents.select(F.col(id_column).alias("_id"), F.inline(lines(text_column))).where("_id is not null")
-    place = F.struct("_id", "start")
+    lines = F.pandas_udf(lambda texts: texts.map(line_digests),
+                         "array<struct<number: int, start: int, length: int, words: int, digest: binary>>")
+    stretches = F.pandas_udf(lambda found: found.map(lambda lines: long_stretches(lines, min_words)),
+                             "array<struct<start: int, length: int>>")
+    rows = saved(documents.select(F.col(id_column).alias("id"), F.inline(lines(text_column))).where("id is not null"), "lines")
+    place = F.struct("id", "start")
     # Partial counts make a line found everywhere one row of each task.
-    repeated = (rows.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .where("first != last").select("digest", "first"))
-    later = rows.join(repeated, "digest").where(place != F.col("first"))
-    removed = later.groupBy("_id").agg(
-        F.array_sort(F.collect_set(F.struct("start", "length"))).alias("removed"))
-    joined = documents.drop("removed").join(removed, F.col(id_column) == F.col("_id"), "left").drop("_id")
+    repeated = saved(rows.groupBy("digest").agg(F.min(place).alias("first"), F.count("*").alias("n"))
+                     .where("n > 1"), "repeated_lines")
+    # At most one line in COMMON is a common one, so these few are sent to the others.
+    common = bounded_broadcast(repeated.where(F.col("n") > COMMON).select("digest", F.col("first").alias("common")))
+    marked = rows.join(common, "digest", "left")
+    rare = marked.where("common is null").join(repeated.where(F.col("n") <= COMMON).select("digest", "first"), "digest")
+    known = rare.drop("common").unionByName(marked.where("common is not null").withColumnRenamed("common", "first"))
+    later = known.where(place != F.col("first")).groupBy("id").agg(
+        F.array_sort(F.collect_set(F.struct("number", "start", "length", "words"))).alias("lines"))
+    own = unused("found_id", documents)
+    removed = later.select(F.col("id").alias(own), stretches("lines").alias("removed")).where(F.size("removed") > 0)
+    joined = documents.drop("removed").join(removed, F.col(id_column) == F.col(own), "left").drop(own)
     return joined.withColumn(text_column, F.pandas_udf(without_spans, "string")(text_column, "removed"))

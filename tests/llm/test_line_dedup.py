@@ -1,5 +1,10 @@
 from __future__ import annotations
 
+import random
+
+import pytest
+
+from solstice.llm import line_dedup
 from solstice.llm.line_dedup import remove_repeated_lines
 
 
@@ -19,5 +24,32 @@ def test_short_lines_go_with_their_block(spark):
     block = "Roses\nare red,\nviolets are blue.\nThe end."
     texts = [f"Poem\n{block}\nMore of the first.", f"Verse\n{block}\nMore of the second.", "The end.\nRoses", "See below.\nViolets are blue."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    found = {r.doc_id: r.text for r in remove_repeated_lines(rows).collect()}
-    assert found == {0: texts[0], 1: "Verse\nMore of the second.", 2: texts[2], 3: "See below.\n"}
+    found = {r.doc_id: r.text for r in remove_repeated_lines(rows, min_words=7).collect()}
+    assert found == {0: texts[0], 1: "Verse\nMore of the second.", 2: texts[2], 3: texts[3]}
+
+
+@pytest.mark.parametrize("common", [2, 1000])
+def test_same_cuts_as_comparing_all_lines(spark, monkeypatch, common):
+    monkeypatch.setattr(line_dedup, "COMMON", common)
+    draw = random.Random(common)
+    lines = [" ".join(draw.choices("abcdef", k=draw.randint(1, 6))) for _ in range(40)] + ["", "  ", "the common line"] * 6
+    texts = ["\n".join(draw.choices(lines, k=draw.randint(0, 12))) for _ in range(80)]
+    seen, expected = set(), []
+    for text in texts:
+        rows = text.splitlines(keepends=True)
+        later = []
+        for row in rows:
+            key = tuple(row.split())
+            later.append(bool(key) and key in seen)
+            seen.add(key)
+        full = [i for i, row in enumerate(rows) if row.split()]
+        cut = set()
+        for a in range(len(full)):
+            for b in range(a + 1, len(full) + 1):
+                part = full[a:b]
+                if all(later[i] for i in part) and sum(len(rows[i].split()) for i in part) >= 8:
+                    cut.update(part)
+        expected.append("".join(row for i, row in enumerate(rows) if i not in cut))
+    rows = spark.createDataFrame([(i, text, 0) for i, text in enumerate(texts)], "doc_id long, text string, found_id int")
+    found = {r.doc_id: r.text for r in remove_repeated_lines(rows.repartition(5), min_words=8).collect()}
+    assert found == dict(enumerate(expected))
