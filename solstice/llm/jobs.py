@@ -22,7 +22,7 @@ from solstice.llm import sharding
 from solstice.llm import suffix_dedup
 from solstice.llm import token_store
 from solstice.llm import top_k
-from solstice.llm.components import saved
+from solstice.llm.components import saved, small_batches
 from solstice.llm.ngram_join import ngram_join
 from solstice.session import run_dir
 from solstice.sources.tables import read_table
@@ -34,6 +34,8 @@ def tokenizer_file(name: str) -> str:
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The table of texts; the session then hands rows to Python in small batches."""
+    small_batches(spark)
     return read_table(spark, folder, "documents")
 
 

@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from solstice.llm.components import unused
+
 SPACE = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 WINDOW = 8
@@ -101,5 +103,6 @@ def line_quality(text: Column | str, min_kept: float = 0.5) -> Column:
 def clean_documents(documents: DataFrame, text_column: str = "text", min_kept: float = 0.5) -> DataFrame:
     """The documents that pass, with their columns, and texts without their bad lines."""
     # Filters can't cross the generator, so each text is judged once.
-    judged = documents.withColumn("_found", F.explode(F.array(line_quality(F.col(text_column), min_kept))))
-    return judged.where("_found.kept").withColumn(text_column, F.col("_found.clean_text")).drop("_found")
+    found = unused("found", documents)
+    judged = documents.withColumn(found, F.explode(F.array(line_quality(F.col(text_column), min_kept))))
+    return judged.where(F.col(found)["kept"]).withColumn(text_column, F.col(found)["clean_text"]).drop(found)

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from solstice.llm.components import unused
+
 ROWS_PER_BUCKET = 20_000
 
 
@@ -17,12 +19,11 @@ def number_rows(rows: DataFrame, group: str, key: str, into: str,
     end.  Rows with equal keys get different numbers in no promised order.
     """
     buckets = max(1, -(-rows.count() // rows_per_bucket))
-    dealt = rows.withColumn("_bucket", F.pmod(F.xxhash64(key), F.lit(buckets)))
-    before = Window.partitionBy(group).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (dealt.groupBy(group, "_bucket").agg(F.count("*").alias("_rows"))
-              .withColumn("_start", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
-              .drop("_rows"))
-    place = F.row_number().over(Window.partitionBy(group, "_bucket").orderBy(key)) - 1
-    return (dealt.withColumn("_place", place).join(starts, [group, "_bucket"])
-            .withColumn(into, F.col("_start") + F.col("_place"))
-            .drop("_bucket", "_start", "_place"))
+    bucket, start, place = (unused(name, rows) for name in ("bucket", "start", "place"))
+    dealt = rows.withColumn(bucket, F.pmod(F.xxhash64(key), F.lit(buckets)))
+    before = Window.partitionBy(group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    starts = dealt.groupBy(group, bucket).agg(F.count("*").alias(place)).select(
+        group, bucket, F.coalesce(F.sum(place).over(before), F.lit(0)).alias(start))
+    own = F.row_number().over(Window.partitionBy(group, bucket).orderBy(key)) - 1
+    return (dealt.withColumn(place, own).join(starts, [group, bucket])
+            .withColumn(into, F.col(start) + F.col(place)).drop(bucket, start, place))

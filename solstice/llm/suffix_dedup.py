@@ -27,13 +27,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from solstice.llm.components import saved
+from solstice.llm.components import broadcast_arrays, saved, unused
 from solstice.llm.span_hashes import SpanHashes
-from solstice.operators.stations import bounded_broadcast
 
 LEAD = 200
 #: Long texts are taken in slices, which bounds memory; runs merely end at a slice's end.
-SLICE = 4 << 20
+SLICE = 1 << 19
+#: For cuts at the edges of words.
+BLANKS, LONGEST_WORD = b" \t\n\v\f\r", 100
 PLACE = np.uint64((1 << 32) - 1)
 SUFFIX = "lead long, whole long, doc_id long, start long, n long"
 
@@ -63,7 +64,8 @@ def batch(columns: list[np.ndarray], names: list[str]) -> pa.RecordBatch:
 def with_neighbours(suffixes: DataFrame) -> DataFrame:
     """Sorted suffixes that share their lead with a neighbour: ``same`` if all of it, ``asks`` if not all.
 
-    A suffix between an equal and a merely similar one is both.
+    A suffix between an equal and a merely similar one is both.  ``later`` marks those equal to one
+    with a smaller (document, place).
     """
     names = ["lead", "whole", "doc_id", "start", "n"]
 
@@ -72,10 +74,10 @@ def with_neighbours(suffixes: DataFrame) -> DataFrame:
 
         def flagged(rows, same, near, edge):
             asks = (near[0] & ~same[0]) | (near[1] & ~same[1])
-            same = same[0] | same[1]
+            later, same = same[0], same[0] | same[1]
             keep = same | asks | (edge >= 0)
-            return batch([column[keep] for column in [*rows, same, asks, np.full(len(same), bucket), edge]],
-                         [*names, "same", "asks", "bucket", "edge"])
+            return batch([column[keep] for column in [*rows, same, later, asks, np.full(len(same), bucket), edge]],
+                         [*names, "same", "later", "asks", "bucket", "edge"])
 
         for new in batches:
             if not new.num_rows:
@@ -97,17 +99,18 @@ def with_neighbours(suffixes: DataFrame) -> DataFrame:
             yield flagged(held, (np.array([before[0]]), none), (np.array([before[1]]), none), np.array([2 if at_edge == 0 else 1]))
 
     found = saved(suffixes.select(*names).repartitionByRange(*names[:4]).sortWithinPartitions(*names[:4])
-                  .mapInArrow(compare, f"{SUFFIX}, same boolean, asks boolean, bucket long, edge long"), "suffixes")
+                  .mapInArrow(compare, f"{SUFFIX}, same boolean, later boolean, asks boolean, bucket long, edge long"), "suffixes")
     # Two rows at most for each bucket, in bucket order.
     order = Window.orderBy("bucket", "edge")
     beside = {"lag": F.col("edge").isin(0, 2), "lead": F.col("edge").isin(1, 2)}
-    near, same = F.lit(False), F.lit(False)
-    asks = F.col("asks")
+    same, later, asks = F.col("same"), F.col("later"), F.col("asks")
     for name, counts in beside.items():
         alike = [F.coalesce(getattr(F, name)(key).over(order) == F.col(key), F.lit(False)) & counts for key in names[:2]]
         same, asks = same | (alike[0] & alike[1]), asks | (alike[0] & ~alike[1])
-    closed = found.where("edge >= 0").select(*names[2:], (F.col("same") | same).alias("same"), asks.alias("asks"))
-    return found.where("edge < 0").select(*names[2:], "same", "asks").union(closed)
+        if name == "lag":
+            later = later | (alike[0] & alike[1])
+    closed = found.where("edge >= 0").select(*names[2:], same.alias("same"), later.alias("later"), asks.alias("asks"))
+    return found.where("edge < 0").select(*names[2:], "same", "later", "asks").union(closed)
 
 
 def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
@@ -120,8 +123,9 @@ def merged(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
 
 
 def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "doc_id",
-                   text_column: str = "text") -> DataFrame:
+                   text_column: str = "text", keep_first: bool = False) -> DataFrame:
     """``doc_id`` and ``removed``: spans (start, length) in UTF-8 bytes, of documents that have any."""
+    repeats = "later" if keep_first else "same"
     texts = documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).cast("binary").alias("text"))
     texts = texts.where(F.length("text") >= length)
 
@@ -142,8 +146,8 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
 
     grouped = saved(with_neighbours(saved(texts.mapInArrow(all_runs, SUFFIX), "runs")), "neighbours")
     asked = grouped.where("asks").groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("asked"))
-    singles = texts.join(bounded_broadcast(asked), "doc_id").select("doc_id", "text", "asked").mapInArrow(single, SUFFIX)
-    repeated = grouped.where("same").union(with_neighbours(saved(singles, "singles")).where("same"))
+    singles = texts.join(broadcast_arrays(asked, "asked", 16), "doc_id").select("doc_id", "text", "asked").mapInArrow(single, SUFFIX)
+    repeated = grouped.where(repeats).union(with_neighbours(saved(singles, "singles")).where(repeats))
 
     spans = F.pandas_udf(lambda found: found.map(lambda rows: [
         {"start": start, "length": size} for start, size in merged(
@@ -153,11 +157,35 @@ def repeated_spans(documents: DataFrame, length: int = 400, id_column: str = "do
         "doc_id", spans("found").alias("removed"))
 
 
-def without_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def word_edges(text: bytes, start: int, end: int) -> tuple[int, int]:
+    """The span with the words that its ends cut apart, so that one blank stays between the words around it.
+
+    Where no word ends nearby, as in texts without blanks, the end stays where it is.
+    """
+    def outward(at: int, step: int) -> int:
+        for place in range(at, at + step * LONGEST_WORD, step):
+            if not 0 < place < len(text) or text[place - 1] in BLANKS or text[place] in BLANKS:
+                return place
+        return at
+
+    start, end = outward(start, -1), outward(end, 1)
+    before, after = start == 0 or text[start - 1] in BLANKS, end == len(text) or text[end] in BLANKS
+    if before and after and end < len(text):
+        end += 1
+    elif before and after:
+        start = max(0, start - 1)
+    elif not before and not after and text[start] in BLANKS:
+        start += 1
+    return start, end
+
+
+def without_repeats(documents: DataFrame, length: int = 400, id_column: str = "doc_id", text_column: str = "text",
+                    keep_first: bool = False, whole_words: bool = False) -> DataFrame:
     """``documents`` with ``kept``, the bytes left of each text, and ``removed``, the spans taken out.
 
-    Every copy of a repeated string goes, the first too, and strings are judged on the
-    input.  A null text counts as empty; shorter texts than ``length`` stay whole, with no
+    Every copy of a repeated string goes, the first too unless ``keep_first`` is set, and strings are
+    judged on the input.  First is the copy with the smallest id and place.  With ``whole_words``, words
+    that a span cuts apart go with it (``removed`` lists the spans as found).  A null text counts as empty; shorter texts than ``length`` stay whole, with no
     spans.  Ids must be unique; a text without an id stays whole.  Columns of these two
     names are replaced.
     """
@@ -166,12 +194,17 @@ def without_repeats(documents: DataFrame, length: int = 400, id_column: str = "d
         for text, spans in zip(texts, removed):
             at, kept = 0, []
             for span in () if spans is None else spans:
-                kept.append(text[at:span["start"]])
-                at = span["start"] + span["length"]
+                start, end = span["start"], span["start"] + span["length"]
+                if whole_words:
+                    start, end = word_edges(text, start, end)
+                kept.append(text[at:max(at, start)])
+                at = max(at, end)
             out.append(b"".join([*kept, text[at:]]))
         return pd.Series(out, dtype=object)
 
-    found = saved(repeated_spans(documents, length, id_column, text_column), "spans").withColumnRenamed("doc_id", "_doc_id")
-    joined = documents.drop("removed", "kept").join(bounded_broadcast(found), F.col(id_column) == F.col("_doc_id"), "left")
+    documents = documents.drop("removed", "kept")
+    own = unused("found_id", documents)
+    found = saved(repeated_spans(documents, length, id_column, text_column, keep_first), "spans").withColumnRenamed("doc_id", own)
+    joined = documents.join(broadcast_arrays(found, "removed", 16), F.col(id_column) == F.col(own), "left")
     text = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
-    return joined.drop("_doc_id").withColumn("kept", F.pandas_udf(cut, "binary")(text, "removed"))
+    return joined.drop(own).withColumn("kept", F.pandas_udf(cut, "binary")(text, "removed"))

@@ -46,6 +46,17 @@ def test_kept_documents_lose_their_bad_lines(spark, small_tables):
 
 def test_shared_passages_of_fifty_words_are_cut(spark, small_tables):
     passage = " ".join(f"w{i:03}" for i in range(51))
-    docs = spark.createDataFrame([(1, f"One. {passage}", 0), (2, f"Two. {passage}", 0)], "doc_id long, text string, n_chars long")
+    docs = spark.createDataFrame([(1, f"One. {passage}", 0), (2, f"Two - {passage}", 0)], "doc_id long, text string, n_chars long")
     left = corpus_pipeline.repeated_strings(spark, docs, small_tables).collect()
-    assert sorted(row.text for row in left) == ["One", "Two"]
+    assert sorted(row.text for row in left) == [f"One. {passage}", "Two -"]
+
+
+def test_stages_take_empty_tables_and_texts(spark, small_tables):
+    columns = "doc_id long, text string, lang string, source string, n_chars long, found int"
+    odd = spark.createDataFrame([(1, None, None, None, None, 1), (2, "", "en", "x", 0, 1)], columns)
+    for docs, left in ((odd.limit(0), 0), (odd, 2)):
+        for stage in (corpus_pipeline.one_of_each_group, corpus_pipeline.repeated_strings, corpus_pipeline.packing):
+            assert stage(spark, docs, small_tables).count() == left
+        for stage in (corpus_pipeline.quality_rules, corpus_pipeline.quality_classifier):
+            assert stage(spark, docs, small_tables).columns == docs.columns
+    assert corpus_pipeline.quality_rules(spark, odd, small_tables).count() == 0

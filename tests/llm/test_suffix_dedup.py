@@ -47,5 +47,21 @@ def test_same_bytes_as_comparing_all_strings(spark, monkeypatch, slice_size):
         assert len(found[i].removed or []) == spans
 
 
+def test_first_copies_can_stay_and_words_go_whole(spark):
+    passage = " ".join(f"w{i:02}" for i in range(30))
+    texts = [f"One {passage} ends.", f"Two x{passage}y ends.", f"{passage}", f"Four {passage[5:60]}"]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r.doc_id: bytes(r.kept).decode() for r in without_repeats(rows, length=50, keep_first=True, whole_words=True).collect()}
+    assert found == {0: texts[0], 1: "Two ends.", 2: "", 3: "Four"}
+
+
+def test_regular_texts_without_a_common_string_stay_whole(spark):
+    # Two patterns of 1,024 letters whose fingerprints are equal modulo powers of two.
+    signs = [bin(i).count("1") % 2 for i in range(1024)]
+    texts = ["".join("ab"[sign] for sign in signs), "".join("ba"[sign] for sign in signs)]
+    found = without_repeats(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), length=1024).collect()
+    assert sorted(bytes(row.kept).decode() for row in found) == sorted(texts)
+
+
 def test_empty_table(spark):
     assert without_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
