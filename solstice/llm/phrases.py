@@ -31,7 +31,9 @@ BATCH = 200_000
 #: Bits of the bitmap (16 MB), in blocks.
 BITS, BLOCK_BITS = 27, 17
 #: Tails in a container before it bursts, and in all containers before the trie is written.
-BURST, FULL = 4096, 1_000_000
+BURST, FULL = 4096, 500_000
+#: Hashes that are counted at a time, and rows handed to Spark at a time.
+HELD, ROWS = 2_000_000, 100_000
 #: Bits for a word's number in a trie, so that three fit in a tail.
 ID_BITS = 21
 ID = (1 << ID_BITS) - 1
@@ -66,18 +68,19 @@ def hash_counts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """``hash`` and ``n``: how often each word and pair occurs, by their hashes."""
     def counted(parts):
         found, times = np.unique(np.concatenate(parts), return_counts=True)
-        return pd.DataFrame({"hash": found.view(np.int64), "n": times})
+        for at in range(0, len(found), ROWS):
+            yield pd.DataFrame({"hash": found[at:at + ROWS].view(np.int64), "n": times[at:at + ROWS]})
 
     parts, size = [], 0
     for lang, words in word_batches(frames):
         hashes, real = sequence_hashes(lang, words)
         parts.append(hashes[real])
         size += len(parts[-1])
-        if size > 4_000_000:
-            yield counted(parts)
+        if size > HELD:
+            yield from counted(parts)
             parts, size = [], 0
     if parts:
-        yield counted(parts)
+        yield from counted(parts)
 
 
 def frequent_bitmap(texts: DataFrame, least: int) -> np.ndarray:
@@ -137,21 +140,19 @@ class PhraseTrie:
         order = np.argsort(codes)
         return codes[order], np.fromiter(box.values(), np.int64, len(box))[order]
 
-    @property
-    def is_full(self) -> bool:
-        return self.size > FULL or len(self.ids) > ID - 2 * BATCH
-
-    def run(self) -> pd.DataFrame:
+    def run(self) -> Iterator[pd.DataFrame]:
         """``phrase`` and ``n`` of all phrases, those with the same first words side by side."""
         names = np.array([word.decode("utf-8", "replace") for word in self.ids], dtype=object)
         parts = [self.sorted_codes(prefix, self.boxes[prefix]) for prefix in sorted(self.boxes)]
         codes, times = (np.concatenate([part[i] for part in parts] or [np.zeros(0, np.int64)]) for i in (0, 1))
-        text = names[codes >> 2 * ID_BITS]
-        for shift in (ID_BITS, 0):
-            word = codes >> shift & ID
-            more = np.flatnonzero(word)
-            text[more] += " " + names[word[more]]
-        return pd.DataFrame({"phrase": text, "n": times})
+        for at in range(0, len(codes), ROWS):
+            some = codes[at:at + ROWS]
+            text = names[some >> 2 * ID_BITS]
+            for shift in (ID_BITS, 0):
+                word = some >> shift & ID
+                more = np.flatnonzero(word)
+                text[more] += " " + names[word[more]]
+            yield pd.DataFrame({"phrase": text, "n": times[at:at + ROWS]})
 
 
 def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
@@ -164,10 +165,9 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
         tries: dict[str, PhraseTrie] = {}
         totals: dict[str, int] = {}
 
-        def run(lang: str) -> pd.DataFrame:
-            rows = tries.pop(lang).run()
-            rows.insert(0, "lang", lang)
-            return rows
+        def run(lang: str) -> Iterator[pd.DataFrame]:
+            for rows in tries.pop(lang).run():
+                yield rows.assign(lang=lang)[["lang", "phrase", "n"]]
 
         for lang, words in word_batches(frames):
             hashes, real = sequence_hashes(lang, words)
@@ -184,10 +184,13 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
                 codes.append(ids[at] << 2 * ID_BITS | ids[at + 1] << ID_BITS | (ids[at + 2] if length == 3 else 0))
                 at = at[pair[at + 1]]
             trie.add(*np.unique(np.concatenate(codes), return_counts=True))
-            if trie.is_full:
-                yield run(lang)
+            # All languages' tries share the room.
+            if sum(other.size for other in tries.values()) > FULL:
+                yield from run(max(tries, key=lambda name: tries[name].size))
+            elif len(trie.ids) > ID - 2 * BATCH:
+                yield from run(lang)
         for lang in list(tries):
-            yield run(lang)
+            yield from run(lang)
         yield pd.DataFrame([(lang, "", n) for lang, n in totals.items()], columns=["lang", "phrase", "n"])
 
     return counted
