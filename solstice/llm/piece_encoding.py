@@ -9,6 +9,7 @@ search steps back.  An Aho-Corasick automaton finds the pieces at every position
 from __future__ import annotations
 
 import re
+from array import array
 from functools import lru_cache
 
 import ahocorasick
@@ -20,6 +21,8 @@ from sentencepiece import SentencePieceProcessor
 
 SPACE = "▁"
 CACHED_WORDS = 400_000
+#: The score of two parts that no merge joins.
+NEVER = float("-inf")
 
 
 class PieceEncoder(dict):
@@ -36,49 +39,73 @@ class PieceEncoder(dict):
         self.bytes = [self.model.piece_to_id(f"<0x{b:02X}>") for b in range(256)]
         self.found = ahocorasick.Automaton()
         for piece in self.ids:
-            self.found.add_word(piece, len(piece))
+            self.found.add_word(piece, piece)
         self.found.make_automaton()
+        #: What to try after a piece at the same place: the next shorter piece there, or else its first character.
+        self.shorter = {piece: next(piece[:n] for n in range(len(piece) - 1, 0, -1) if n == 1 or piece[:n] in self.ids)
+                        for piece in self.ids if len(piece) > 1}
         # No piece goes on past a space or holds a line end, so merges never cross these.
         inner = any(SPACE in piece.lstrip(SPACE) or "\n" in piece for piece in self.ids)
         self.words = re.compile(r"(?s).+" if inner else rf"{SPACE}*[^{SPACE}\n]+|\n|{SPACE}+")
+        self.steps = lru_cache(1 << 16)(self._steps)
         self.fits = lru_cache(1 << 18)(self._fits)
 
-    def merged(self, text: str) -> list[str]:
-        """The parts of a short text once the best pair, the leftmost if equal, was merged again and again."""
-        parts = list(text)
+    def _steps(self, piece: str) -> list[tuple[float, str, str]]:
+        """How merging makes a piece: each next merge's score, and the first and last part before it.
+
+        The best pair is merged first, the leftmost if equal.  Empty if merging never makes this piece.
+        """
+        parts, steps = list(piece), []
         while len(parts) > 1:
-            scores = [self.scores.get(a + b, -np.inf) for a, b in zip(parts, parts[1:])]
-            if (best := max(scores)) == -np.inf:
-                break
+            scores = [self.scores.get(a + b, NEVER) for a, b in zip(parts, parts[1:])]
+            if (best := max(scores)) == NEVER:
+                return []
+            steps.append((best, parts[0], parts[-1]))
             i = scores.index(best)
             parts[i:i + 2] = [parts[i] + parts[i + 1]]
-        return parts
+        return [*steps, (NEVER, piece, piece)]
 
     def _fits(self, left: str, right: str) -> bool:
-        return self.merged(left + right) == [left, right]
+        """Whether merging the joined text gives these two pieces: no merge across their seam is ever the best."""
+        ahead, behind = self.steps(left), self.steps(right)
+        if not ahead or not behind:
+            return False
+        i = j = 0
+        while True:
+            (own, _, end), (other, start, _) = ahead[i], behind[j]
+            across = self.scores.get(end + start, NEVER)
+            if across > own and across >= other:
+                return False
+            if own == other == NEVER:
+                return True
+            if own >= other:
+                i += 1
+            else:
+                j += 1
+
+    def longest(self, word: str, at: int) -> str:
+        """The longest piece at a place; a character without a piece stands alone."""
+        end, piece = next(self.found.iter_long(word, at), (0, ""))
+        return piece if end - len(piece) + 1 == at and piece else word[at]
 
     def pieces(self, word: str) -> list[str]:
-        starts: list[list[int]] = [[] for _ in word]
-        for end, length in self.found.iter(word):
-            starts[end - length + 1].append(length)
+        longest = {end - len(piece) + 1: piece for end, piece in self.found.iter_long(word)}
         failed = bytearray(len(word) + 1)
         out: list[str] = []
-        at, options = 0, [starts[0] or [1]]
-        while at < len(word):
-            while options[-1]:
-                length = options[-1].pop()
-                piece = word[at:at + length]
-                if not failed[at + length] and (not out or self.fits(out[-1], piece)):
-                    out.append(piece)
-                    at += length
-                    if at < len(word):
-                        options.append(starts[at] or [1])  # a character without a piece stands alone
-                    break
-            else:
+        at, piece = 0, longest.get(0) or word[0]
+        while True:
+            end = at + len(piece)
+            if not failed[end] and (not out or self.fits(out[-1], piece)):
+                out.append(piece)
+                if end == len(word):
+                    return out
+                at, piece = end, longest.get(end) or self.longest(word, end)
+                continue
+            while (shorter := self.shorter.get(piece)) is None:
                 failed[at] = 1
-                options.pop()
-                at -= len(out.pop())
-        return out
+                piece = out.pop()
+                at -= len(piece)
+            piece = shorter
 
     def __missing__(self, word: str) -> bytes:
         ids: list[int] = []
@@ -87,7 +114,7 @@ class PieceEncoder(dict):
             ids += [self.bytes[b] for b in piece.encode()] if known is None else [known]
         if len(self) >= CACHED_WORDS:
             self.clear()
-        packed = np.array(ids, np.int32).tobytes()
+        packed = array("i", ids).tobytes()
         if len(word) < 100:
             self[word] = packed
         return packed
