@@ -101,6 +101,17 @@ def frequent_bitmap(texts: DataFrame, least: int) -> np.ndarray:
     return bitmap.ravel()
 
 
+class WordNumbers(dict):
+    """Numbers words in the order in which they are first asked for; the empty word is 0."""
+
+    def __init__(self) -> None:
+        super().__init__({b"": 0})
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
 class PhraseTrie:
     """Counts phrases of up to three words by their first word or, where those are many, their first two.
 
@@ -108,7 +119,7 @@ class PhraseTrie:
     """
 
     def __init__(self) -> None:
-        self.ids: dict[bytes, int] = {b"": 0}
+        self.ids = WordNumbers()
         self.boxes: dict[int, dict[int, int]] = {}
         self.burst: set[int] = set()
         self.size = 0
@@ -177,7 +188,7 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
             trie = tries.setdefault(lang, PhraseTrie())
             ids = np.zeros(len(words) + 2, np.int64)
             known = np.flatnonzero(single)
-            ids[known] = [trie.ids.setdefault(words[i], len(trie.ids)) for i in known]
+            ids[known] = [trie.ids[words[i]] for i in known.tolist()]
             codes = [ids[known] << 2 * ID_BITS]
             at = np.flatnonzero(pair)
             for length in range(2, longest + 1):
