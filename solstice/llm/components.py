@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,22 @@ def small_batches(spark: SparkSession, most_bytes: int = 4 << 20) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", most_bytes)
 
 
+@contextmanager
+def shuffles_freed(spark: SparkSession) -> Iterator[None]:
+    """Queries built in this block free the disk of their shuffles as soon as they end.
+
+    Otherwise these files stay until the JVM happens to collect the query.  Spark computes them anew
+    where a query is run again.
+    """
+    name = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def unused(name: str, rows: DataFrame) -> str:
     """``name``, with as many underscores after it as it takes to clash with no column of ``rows``."""
     while name.lower() in map(str.lower, rows.columns):

@@ -21,7 +21,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from solstice.llm.components import saved
+from solstice.llm.components import saved, shuffles_freed
 from solstice.llm.shingles import hashed
 from solstice.llm.span_hashes import mix
 
@@ -209,10 +209,11 @@ def phrase_runs(bitmap: np.ndarray, longest: int) -> Callable[[Iterator[pd.DataF
 
 def phrase_counts(texts: DataFrame, least: int, longest: int) -> DataFrame:
     """``lang``, ``phrase`` and ``n`` of all phrases that occur at least ``least`` times, and of the empty one: all words."""
-    bitmap = frequent_bitmap(texts, least)
-    runs = saved(texts.mapInPandas(phrase_runs(bitmap, longest), "lang string, phrase string, n long"), "phrase_runs")
-    merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
-    return saved(merged.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
+    with shuffles_freed(texts.sparkSession):
+        bitmap = frequent_bitmap(texts, least)
+        runs = saved(texts.mapInPandas(phrase_runs(bitmap, longest), "lang string, phrase string, n long"), "phrase_runs")
+        merged = runs.repartitionByRange("lang", "phrase").groupBy("lang", "phrase").agg(F.sum("n").alias("n"))
+        return saved(merged.where((F.col("n") >= least) | (F.col("phrase") == "")), "phrases")
 
 
 def collocations(documents: DataFrame, least: int = 10, longest: int = 3, covered_percent: int = 50, top: int = 2000,
