@@ -22,6 +22,29 @@ def test_same_ids_as_the_library_on_random_texts(model_file):
         assert np.frombuffer(own.encode(text), np.int32).tolist() == own.model.encode(text, add_eos=True), repr(text)
 
 
+def test_seams_agree_with_merging_the_joined_text(model_file):
+    own, draw = PieceEncoder(model_file), random.Random(7)
+
+    def merged(text):
+        parts = list(text)
+        while len(parts) > 1:
+            scores = [own.scores.get(a + b, float("-inf")) for a, b in zip(parts, parts[1:])]
+            if max(scores) == float("-inf"):
+                break
+            i = scores.index(max(scores))
+            parts[i:i + 2] = [parts[i] + parts[i + 1]]
+        return parts
+
+    pieces = sorted(own.ids)
+    short = [piece for piece in pieces if len(piece) < 4]
+    found = set()
+    for _ in range(20000):
+        left, right = draw.choice(pieces), draw.choice(short)
+        found.add(own.fits(left, right))
+        assert own.fits(left, right) == (merged(left + right) == [left, right]), (left, right)
+    assert found == {True, False}
+
+
 def test_columns_agree_with_the_library(spark, odd_documents, model_file):
     model = PieceEncoder(model_file).model
     encoded = odd_documents.select("text", encode_pieces("text", model_file).alias("ids"))
