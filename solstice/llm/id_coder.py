@@ -2,9 +2,10 @@
 
 Ids are cut into blocks that start afresh, so any block can be read alone.  For each id
 the last id that followed the same two ids (order 2) and the same one id (order 1) are the
-guesses.  One adaptive table, chosen by how well both guesses did last time, gives the
-chances of "order 2 is right", "order 1 is right" or "neither: an id in this class"
-(order 0).  Within a class, a stretch of the vocabulary, all ids are equally likely.
+guesses.  The chances of "order 2 is right", "order 1 is right" or "neither: an id in this
+class" (order 0) are the mean of two adaptive tables: one chosen by how well both guesses
+did last time, one by how the id before was coded.  Each class is twice as wide as the one
+below it, and all ids in it are equally likely.
 
 All blocks of a call advance together, one id at a time, so numpy does each step for all.
 """
@@ -17,75 +18,74 @@ from typing import NamedTuple
 import numpy as np
 
 BLOCK = 4096
-SLOTS = 1 << 11
-#: Ends of the classes of ids: shifts of the smallest power of two above all ids of a block.
-CLASSES = np.array([8, 6, 4, 2, 1, 0])
-SYMBOLS = 2 + len(CLASSES)
-GAIN, LIMIT = 24, 1 << 15
-LOW, WORD, HALF, FULL = np.uint64(0xFFFFFFFF), np.uint64(16), np.uint64(32), np.uint64(1 << 32)
+SLOTS = 1 << 10
+#: The first id of each class, after two places for right guesses, and how many bits tell its ids apart.
+STARTS = np.array([0, 0, 0, *(1 << np.arange(5, 17)), 1 << 20])
+BITS = np.array([0, 0, 5, *range(5, 16), 20, 28], np.uint64)
+SYMBOLS = len(STARTS)  # 16
+#: Tables hold running sums of chances up to ``TOTAL``; no chance falls below ``LEAST`` - 31,
+#: which leaves room for ids of 28 bits.
+TOTAL, LEAST, RATE = 1 << 14, 40, 5
+COLUMNS = np.arange(SYMBOLS)
+#: A table moves as one item, which is faster than number by number.
+ROW = np.dtype((np.void, 2 * SYMBOLS))
+#: What each symbol draws the running sums towards.
+TARGETS = (COLUMNS * LEAST + (COLUMNS > COLUMNS[:, None]) * (TOTAL - SYMBOLS * LEAST)).astype(np.int16).view(ROW)[:, 0]
+#: The interval is kept wider than ``NARROW``; 16 bits at a time leave at the upper end.
+NARROW, KEPT, WORD, SUMS = np.uint64(1 << 40), np.uint64(40), np.uint64(16), np.uint64(15)
 
 
 class Block(NamedTuple):
-    """Coded ids: how many, the bits of the largest, the crc32 of all as 32-bit integers, the code."""
+    """Coded ids: how many, the crc32 of all as 32-bit integers, the code."""
 
     n: int
-    bits: int
     crc32: int
     data: bytes
 
 
+def numbers(rows: np.ndarray) -> np.ndarray:
+    return rows.view(np.int16).reshape(-1, SYMBOLS)
+
+
 class Contexts:
     """Guesses and chances of each block, as the ids so far left them."""
 
-    def __init__(self, bits: np.ndarray):
-        blocks = len(bits)
-        self.rows = np.arange(blocks)
-        self.base = np.stack([self.rows, self.rows + blocks]) * SLOTS
-        self.before = self.last = np.zeros(blocks, np.int64)
+    def __init__(self, blocks: int):
+        self.seen_at = np.arange(2 * blocks).reshape(2, blocks) * SLOTS
         self.seen = np.zeros(2 * blocks * SLOTS, np.int32)  # 4 * guess + how often it held, 2 at most
-        self.chances = np.ones((9 * blocks, SYMBOLS), np.int32)
-        self.totals = np.full(9 * blocks, SYMBOLS, np.int32)
-        self.ends = (1 << np.maximum(bits, 8))[:, None] >> CLASSES
-        self.starts = np.concatenate([np.zeros((blocks, 1), np.int64), self.ends[:, :-1]], 1)
+        self.places = np.arange(blocks) * SYMBOLS
+        self.tables_at = np.arange(blocks) * (9 + SYMBOLS)
+        self.tables = np.tile((COLUMNS * TOTAL // SYMBOLS).astype(np.int16), (blocks * (9 + SYMBOLS), 1))
+        self.tables = self.tables.view(ROW)[:, 0]
+        self.slots = np.zeros((2, blocks), np.int64)
+        self.last, self.symbols = np.zeros(blocks, np.int32), np.zeros(blocks, np.int64)
 
     def predict(self) -> np.ndarray:
-        """The running sums of the chances of each block's next symbol."""
-        self.at = self.base + np.stack([self.before * 40503 + self.last * 30011 >> 3, self.last]) % SLOTS
-        seen = self.seen[self.at]
+        """For each block, the sums of the chances before each symbol that may come next."""
+        self.at = self.seen_at + self.slots
+        seen = self.seen.take(self.at)
         self.guess, self.held = seen >> 2, seen & 3
-        self.table = self.rows * 9 + self.held[0] * 3 + self.held[1]
-        self.now = self.chances[self.table]
-        return np.cumsum(self.now, axis=1)
+        self.first = self.tables_at + (self.held[0] * 3 + self.held[1])
+        self.second = self.tables_at + (self.symbols + 9)
+        self.one, self.other = numbers(self.tables[self.first]), numbers(self.tables[self.second])
+        self.sums = (self.one + self.other).view(np.uint16)
+        return self.sums
+
+    def share(self, symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Where the chances of the symbols start, and how large they are."""
+        at = self.places + symbols
+        start = self.sums.take(at)
+        end = np.where(symbols == SYMBOLS - 1, 2 * TOTAL, self.sums.take(at + 1, mode="clip"))
+        return start.astype(np.uint64), (end - start).astype(np.uint64)
 
     def learn(self, symbols: np.ndarray, ids: np.ndarray) -> None:
-        self.chances[self.table, symbols] += GAIN
-        self.totals[self.table] += GAIN
-        if (full := self.table[self.totals[self.table] > LIMIT]).size:
-            self.chances[full] -= self.chances[full] >> 1
-            self.totals[full] = self.chances[full].sum(1)
-        self.seen[self.at] = ids * 4 + np.where(self.guess == ids, np.minimum(self.held + 1, 2), 0)
-        self.before, self.last = self.last, ids
-
-
-class Interval:
-    """The interval of each block's coder: 48 bits, given out in words of 16."""
-
-    def __init__(self, blocks: int):
-        self.low = np.zeros(blocks, np.uint64)
-        self.width = np.full(blocks, 1 << 48, np.uint64)
-
-    def narrow(self, who, start: np.ndarray, share, unit: np.ndarray) -> None:
-        self.low[who] += start.astype(np.uint64) * unit
-        self.width[who] = share * unit
-
-    def full_words(self):
-        """Blocks whose next word is settled, again and again until every interval is wide."""
-        while (who := np.flatnonzero(self.width < FULL)).size:
-            low = self.low[who]
-            rest = low & LOW
-            yield who, low >> HALF
-            self.low[who] = rest << WORD
-            self.width[who] = np.minimum(self.width[who], FULL - rest) << WORD  # cut at a word's edge
+        targets = numbers(TARGETS[symbols])
+        for at, table in ((self.first, self.one), (self.second, self.other)):
+            self.tables[at] = (table + ((targets - table) >> RATE)).view(ROW)[:, 0]
+        self.seen[self.at] = ids * 4 + np.where(self.guess == ids, (self.held + 3) >> 1, 0)
+        self.slots[0] = (self.last * 40503 + ids * 30011 >> 3) & (SLOTS - 1)
+        self.slots[1] = ids & (SLOTS - 1)
+        self.last, self.symbols = ids, symbols
 
 
 def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> list[Block]:
@@ -93,40 +93,41 @@ def encode_blocks(ids: np.ndarray, block: int = BLOCK) -> list[Block]:
     if ids.size and int(ids.max()) >> 28:
         raise ValueError("ids of over 28 bits")
     count = -(-len(ids) // block)
-    lengths = np.full(count, block)
-    lengths[-1:] = len(ids) - block * (count - 1)
-    grid = np.zeros(count * block, np.int64)
+    grid = np.zeros(count * block, np.int32)
     grid[:len(ids)] = ids
-    grid = grid.reshape(count, block)
-    bits = np.frexp(grid.max(1, initial=0).astype(float))[1]
-    contexts, interval = Contexts(bits), Interval(count)
-    words, ends = np.zeros((count, 4 * block + 8), np.uint16), np.zeros(count, np.int64)
-
-    def put() -> None:
-        for who, word in interval.full_words():
-            words[who, ends[who]] = word
+    grid = np.ascontiguousarray(grid.reshape(count, block).T)
+    contexts = Contexts(count)
+    low, width = np.zeros(count, np.uint64), np.full(count, 1 << 56, np.uint64)
+    room = 3 * block + 8
+    words, ends = np.zeros(count * room, np.uint32), np.arange(count) * room
+    for now in grid[:block if count > 1 else len(ids)]:
+        contexts.predict()
+        kinds = np.searchsorted(STARTS, now, "right") - 1
+        symbols = np.where(contexts.guess[0] == now, 0, np.where(contexts.guess[1] == now, 1, kinds))
+        start, share = contexts.share(symbols)
+        unit = width >> SUMS
+        low += start * unit
+        width = share * unit >> BITS.take(symbols)
+        low += np.where(symbols > 1, now - STARTS.take(symbols), 0).astype(np.uint64) * width
+        who = np.flatnonzero(width < NARROW)
+        while who.size:
+            words[ends[who]] = low[who] >> KEPT  # a 17th bit belongs to the word before
             ends[who] += 1
-
-    for step in range(block if count > 1 else len(ids)):
-        now = np.ascontiguousarray(grid[:, step])
-        sums = contexts.predict()
-        kind = (contexts.ends <= now[:, None]).sum(1)
-        symbols = np.where(contexts.guess[0] == now, 0, np.where(contexts.guess[1] == now, 1, 2 + kind))
-        share = contexts.now[contexts.rows, symbols]
-        interval.narrow(slice(None), sums[contexts.rows, symbols] - share, share.astype(np.uint64),
-                        interval.width // sums[:, -1].astype(np.uint64))
-        put()
-        if (who := np.flatnonzero(symbols > 1)).size:
-            start, end = contexts.starts[who, kind[who]], contexts.ends[who, kind[who]]
-            interval.narrow(who, now[who] - start, np.uint64(1), interval.width[who] // (end - start).astype(np.uint64))
-            put()
+            low[who] = (low[who] & (NARROW - np.uint64(1))) << WORD
+            width[who] <<= WORD
+            who = who[width[who] < NARROW]
         contexts.learn(symbols, now)
-    for _ in range(3):  # what is left of the interval's lower end
-        words[contexts.rows, ends] = interval.low >> HALF
-        interval.low = (interval.low & LOW) << WORD
+    for _ in range(4):  # what is left of the interval's lower end
+        words[ends] = low >> KEPT
+        low = (low & (NARROW - np.uint64(1))) << WORD
         ends += 1
-    return [Block(int(n), int(b), zlib.crc32(row[:n].astype("<u4").tobytes()), out[:end].astype("<u2").tobytes())
-            for n, b, row, out, end in zip(lengths, bits, grid, words, ends)]
+    out = []
+    for row, end in enumerate(ends.tolist()):
+        code, part = words[row * room:end], ids[row * block:(row + 1) * block]
+        carried = int.from_bytes((code >> 16).astype(">u2").tobytes()) << 16
+        data = (int.from_bytes(code.astype(">u2").tobytes()) + carried).to_bytes(2 * len(code))
+        out.append(Block(len(part), zlib.crc32(part.astype("<u4").tobytes()), data.rstrip(b"\0")))
+    return out
 
 
 def decode_blocks(blocks: list[Block]) -> np.ndarray:
@@ -134,39 +135,35 @@ def decode_blocks(blocks: list[Block]) -> np.ndarray:
     if not blocks:
         return np.zeros(0, np.uint32)
     count, steps = len(blocks), max(block.n for block in blocks)
-    words = np.zeros((count, 4 * steps + 16), np.uint16)
-    for row, block in zip(words, blocks):
-        row[:len(block.data) // 2] = np.frombuffer(block.data, "<u2")
-    grid = np.zeros((steps, count), np.int64)
-    contexts, interval = Contexts(np.array([block.bits for block in blocks])), Interval(count)
+    room = max(len(block.data) for block in blocks) // 2 + 8
+    # The interval starts with 56 bits, so the first of four words has only eight.
+    words = np.frombuffer(b"".join((b"\0" + block.data).ljust(2 * room, b"\0") for block in blocks), ">u2").astype(np.uint64)
+    grid = np.zeros((steps, count), np.int32)
+    contexts, width = Contexts(count), np.full(count, 1 << 56, np.uint64)
+    at, last = np.arange(count) * room, len(words) - 1
     code = np.zeros(count, np.uint64)
-    for k in range(3):
-        code = (code << WORD) | words[:, k]
-    at = np.full(count, 3)
-
-    def take() -> None:
-        for who, word in interval.full_words():
-            code[who] = ((code[who] - (word << HALF)) << WORD) | words[who, at[who]]
-            at[who] += 1
-
+    for _ in range(4):
+        code = (code << WORD) | words[at]
+        at += 1
     for step in range(steps):
         sums = contexts.predict()
-        total = sums[:, -1].astype(np.uint64)
-        unit = interval.width // total
-        place = np.minimum((code - interval.low) // unit, total - np.uint64(1)).astype(np.int64)
-        symbols = (sums <= place[:, None]).sum(1)
-        share = contexts.now[contexts.rows, symbols]
-        interval.narrow(slice(None), sums[contexts.rows, symbols] - share, share.astype(np.uint64), unit)
-        take()
-        now = grid[step]
-        now[:] = np.where(symbols == 0, contexts.guess[0], contexts.guess[1])
-        if (who := np.flatnonzero(symbols > 1)).size:
-            start, end = (side[who, symbols[who] - 2] for side in (contexts.starts, contexts.ends))
-            unit = interval.width[who] // (end - start).astype(np.uint64)
-            rest = np.minimum(((code[who] - interval.low[who]) // unit).astype(np.int64), end - start - 1)
-            interval.narrow(who, rest, np.uint64(1), unit)
-            take()
-            now[who] = start + rest
+        unit = width >> SUMS
+        place = np.minimum(code // unit, 2 * TOTAL - 1).astype(np.uint16)
+        passed = np.bitwise_count((sums <= place[:, None]).view(np.uint64))  # eight symbols in each number
+        symbols = (passed[:, 0] + passed[:, 1]).astype(np.int64) - 1
+        start, share = contexts.share(symbols)
+        code -= start * unit
+        width = share * unit >> BITS.take(symbols)
+        rest = code // width
+        code -= rest * width
+        now = np.where(symbols > 1, STARTS.take(symbols) + rest.astype(np.int64), np.where(symbols == 0, *contexts.guess)).astype(np.int32)
+        who = np.flatnonzero(width < NARROW)
+        while who.size:
+            code[who] = (code[who] << WORD) | words[np.minimum(at[who], last)]
+            at[who] += 1
+            width[who] <<= WORD
+            who = who[width[who] < NARROW]
+        grid[step] = now
         contexts.learn(symbols, now)
     out = [np.ascontiguousarray(ids[:block.n]) for ids, block in zip(grid.T.astype("<u4"), blocks)]
     for number, (ids, block) in enumerate(zip(out, blocks)):

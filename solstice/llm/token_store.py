@@ -22,7 +22,7 @@ from solstice.llm.word_tokens import word_tokens
 SEGMENT_IDS = 6_000_000
 SEGMENT = pa.schema([
     ("part", pa.int32()), ("before", pa.int64()), ("doc_ids", pa.list_(pa.int64())), ("lengths", pa.list_(pa.int64())),
-    ("blocks", pa.list_(pa.struct([("n", pa.int32()), ("bits", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())]))),
+    ("blocks", pa.list_(pa.struct([("n", pa.int32()), ("crc32", pa.int64()), ("data", pa.binary())]))),
 ])
 
 
@@ -61,7 +61,7 @@ def write_tokens(documents: DataFrame, path: str, tokenizer_file: str, end_id: i
     ordered = (documents.select(F.col(id_column).cast("long").alias("doc_id"), F.col(text_column).alias("text"))
                .repartitionByRange("doc_id").sortWithinPartitions("doc_id"))
     ordered.mapInArrow(segments, "part int, before long, doc_ids array<long>, lengths array<long>, "
-                       "blocks array<struct<n: int, bits: int, crc32: long, data: binary>>").write.parquet(path)
+                       "blocks array<struct<n: int, crc32: long, data: binary>>").write.parquet(path)
 
 
 def read_tokens(spark: SparkSession, path: str) -> DataFrame:

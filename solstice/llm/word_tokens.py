@@ -8,6 +8,7 @@ to the library whole.
 from __future__ import annotations
 
 import re
+import string
 from array import array
 from functools import lru_cache
 
@@ -16,9 +17,10 @@ from tokenizers import Tokenizer, pre_tokenizers
 #: White space other than lone spaces and line ends, and the mark used for cutting.
 OTHER_SPACE = re.compile(r"[^\S \n]|\0")
 DOUBLE_SPACE = ("  ", "\n\n", " \n", "\n ")
-#: Marks that never belong to the letters or digits before them.
-END_MARKS = ",.!?;:"
-CACHED_WORDS = 500_000
+#: Marks that never belong to the letters or digits before them: all of ASCII but the apostrophe.
+END_MARKS = string.punctuation.replace("'", "")
+#: Words learned before the cache starts afresh; those of the cache before it stay at hand.
+CACHED_WORDS = 250_000
 
 
 class ByteLetters(dict):
@@ -36,6 +38,7 @@ class WordTokens(dict):
 
     def __init__(self, tokenizer_file: str, names_are_text: bool = False):
         super().__init__()
+        self.older: dict[str, bytes] = {}
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.tokenizer.encode_special_tokens = names_are_text
         #: Names that the library takes out of a text before it looks for words.
@@ -59,7 +62,11 @@ class WordTokens(dict):
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= CACHED_WORDS:
+            self.older = dict(self)
             self.clear()
+        if (ids := self.older.get(word)) is not None:
+            self[word] = ids
+            return ids
         start = word.rstrip(END_MARKS)
         if start != word and self.normal(start[-1:])[-1:].isalnum():  # lower case may end in an accent of its own
             ids = self[start] + self[word[len(start):]]

@@ -21,6 +21,12 @@ def test_ids_survive_the_coder():
         encode_blocks(np.array([1 << 28]))
 
 
+def test_rare_large_ids_survive_the_coder():
+    for start in (np.zeros(3000), np.arange(3000) % 31, np.arange(3000) * 7 % 60_000):
+        ids = np.concatenate([start, [(1 << 28) - 1, 0, 1 << 20, (1 << 20) - 1, 1 << 27], start]).astype(np.uint32)
+        assert (decode_blocks(encode_blocks(ids)) == ids).all()
+
+
 def test_any_block_reads_alone_and_damage_shows():
     ids = np.arange(1000) % 70
     blocks = encode_blocks(ids, 300)
