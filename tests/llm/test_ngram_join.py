@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+import sys
 
 import numpy as np
 import pytest
@@ -48,6 +49,26 @@ def test_same_groups_as_comparing_all_pairs(spark, monkeypatch, chunk):
     assert found == {i: (len(sets[i]), c) for i, c in enumerate(smallest_reachable(len(texts), linked))}
 
 
+@pytest.mark.parametrize("job", [ngram_join])
+def test_chains_of_shared_passages_make_no_large_groups(spark, monkeypatch, job):
+    module, compared = sys.modules[job.__module__], []
+
+    def watched(texts, groups, links):
+        compared.extend(row["count"] for row in groups.groupBy("component").count().collect())
+        return set_groups.links_in_groups(texts, groups, links)
+
+    monkeypatch.setattr(module, "links_in_groups", watched)
+    monkeypatch.setattr(set_groups, "LARGE", 10, raising=False)
+    draw = random.Random(5)
+    new = lambda n: " ".join(f"w{draw.randrange(10**6)}" for _ in range(n))
+    passages = [new(40) for _ in range(41)]
+    texts = [f"{passages[i]} {new(20)} {passages[i + 1]}" for i in range(40)]  # each like its neighbours, but not enough
+    texts += [texts[7] + " more", texts[30] + " more"]
+    found = {r.doc_id: r.component_id for r in job(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert found == {i: i for i in range(40)} | {40: 7, 41: 30}
+    assert max(compared) <= 10
+
+
 def test_long_texts_are_read_in_slices(monkeypatch):
     from solstice.llm import shingles as module
 
