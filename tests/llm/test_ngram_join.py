@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 
 from solstice.llm import set_groups
+from solstice.llm.near_dedup import near_duplicates
 from solstice.llm.ngram_join import ngram_join
 from solstice.llm.set_tree import SetTree
 from solstice.llm.shingles import shingles
@@ -49,7 +50,7 @@ def test_same_groups_as_comparing_all_pairs(spark, monkeypatch, chunk):
     assert found == {i: (len(sets[i]), c) for i, c in enumerate(smallest_reachable(len(texts), linked))}
 
 
-@pytest.mark.parametrize("job", [ngram_join])
+@pytest.mark.parametrize("job", [ngram_join, near_duplicates])
 def test_chains_of_shared_passages_make_no_large_groups(spark, monkeypatch, job):
     module, compared = sys.modules[job.__module__], []
 
