@@ -30,16 +30,24 @@ def test_short_lines_go_with_their_block(spark):
 
 def test_a_passage_within_lines_goes_too(spark):
     passage = "The river rose at night. By noon the lower\nfields lay under water! Nobody had seen it coming."
-    texts = [f"News. {passage} More tomorrow.", f"He wrote: hello. {passage}\nThen he left.", f"Again. {passage} Really? Yes.",
+    texts = [f"Here is the news. {passage} More tomorrow.", f"He wrote to them: hello. {passage}\nThen he left.",
+             f"Here it comes again. {passage} Really? Yes.",
              "The river rose at night. So we heard."]
     rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r.doc_id: r for r in remove_repeated_lines(rows, min_words=10).collect()}
     assert [found[i].text for i in range(4)] == [
-        texts[0], "He wrote: hello. \nThen he left.", "Again. \nReally? Yes.", texts[3]]
+        texts[0], "He wrote to them: hello. \nThen he left.", "Here it comes again. \nReally? Yes.", texts[3]]
     assert [texts[1][a:a + n] for a, n in found[1].removed] == [
         "The river rose at night. By noon the lower", "fields lay under water! Nobody had seen it coming.\n"]
 
 
+def test_cries_of_one_word_do_not_add_up(spark):
+    cries = "Stop! Go! Wait! Run! Come! Look! Hide! Jump!".split()
+    texts = [" ".join(cries), " ".join(cries[::-1]), " ".join(cries)]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {r.doc_id: r.text for r in remove_repeated_lines(rows, min_words=6).collect()} == {0: texts[0], 1: texts[1], 2: ""}
+
+
 @pytest.mark.parametrize("common", [2, 1000])
 def test_same_cuts_as_comparing_all_lines(spark, monkeypatch, common):
     monkeypatch.setattr(line_dedup, "COMMON", common)
