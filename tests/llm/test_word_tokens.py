@@ -28,3 +28,11 @@ def test_same_ids_as_the_library(tokenizers_dir, name, names_are_text):
     library = Tokenizer.from_file(os.path.join(tokenizers_dir, name))
     plain = array("I", library.encode("The end.<|endoftext|> Or not.", add_special_tokens=False).ids).tobytes()
     assert (words.encode("The end.<|endoftext|> Or not.") == plain) != names_are_text
+
+
+def test_plain_words_are_put_in_lower_case_without_the_library(tokenizers_dir, monkeypatch):
+    words, normalized = WordTokens(os.path.join(tokenizers_dir, "word_bpe_49k.json")), []
+    whole, normalize = words.whole("Some PLAIN words, an été"), words.normalize
+    monkeypatch.setattr(words, "normalize", lambda text: normalized.append(text) or normalize(text))
+    assert words.encode("Some PLAIN words, an été") == whole
+    assert "été" in normalized and not any(text and text.isascii() for text in normalized)
