@@ -4,6 +4,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from solstice.llm.piece_encoding import PieceEncoder, decode_pieces, encode_pieces
@@ -22,6 +23,17 @@ def test_same_ids_as_the_library_on_random_texts(model_file):
         assert np.frombuffer(own.encode(text), np.int32).tolist() == own.model.encode(text, add_eos=True), repr(text)
 
 
+def test_a_word_in_many_texts_is_covered_once(model_file, monkeypatch):
+    own, met = PieceEncoder(model_file), []
+    pieces = own.pieces
+    monkeypatch.setattr(own, "pieces", lambda word: met.append(word) or pieces(word))
+    texts = [None, "one and  two\n", "", "two and one", *["and one"] * 50]
+    for _ in range(2):
+        found = [np.frombuffer(ids, np.int32).tolist() for ids in own.encode_all(pa.array(texts))]
+        assert found == own.model.encode([text or "" for text in texts], add_eos=True)
+    assert len(met) == len(set(met))
+
+
 def test_seams_agree_with_merging_the_joined_text(model_file):
     own, draw = PieceEncoder(model_file), random.Random(7)
 
