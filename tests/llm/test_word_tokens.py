@@ -10,7 +10,6 @@ import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
-from solstice.llm import word_ids
 from solstice.llm.word_tokens import WordTokens
 
 from .conftest import ODD_TEXTS
@@ -42,8 +41,8 @@ def test_plain_words_are_put_in_lower_case_without_the_library(tokenizers_dir, m
 
 @pytest.mark.parametrize("name", ["word_bpe_49k.json", "byte_bpe_50k.json"])
 def test_many_texts_share_what_is_known_of_words(tokenizers_dir, monkeypatch, name):
-    monkeypatch.setattr(word_ids, "TOGETHER", 2000)
-    monkeypatch.setattr(word_ids, "KNOWN_WORDS", 500)
+    monkeypatch.setattr(WordTokens, "together", 2000)
+    monkeypatch.setattr(WordTokens, "most_known", 500)
     words, draw = WordTokens(os.path.join(tokenizers_dir, name)), random.Random(7)
     texts = [" ".join("".join(draw.choices("aebTé.\n", k=draw.randint(1, 4))) for _ in range(draw.randint(0, 60))) for _ in range(500)]
     texts += ["", "x" * 5000, *(text or "" for text in ODD_TEXTS), ""]
