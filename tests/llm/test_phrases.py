@@ -4,10 +4,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from solstice.llm import phrases
-from solstice.llm.phrases import collocations
+from solstice.llm.phrases import PhraseTrie, collocations
 
 
 def expected(texts, least, longest, top):
@@ -47,5 +48,24 @@ def test_same_phrases_as_counting_them_all(spark, monkeypatch, longest):
     assert sorted(map(tuple, found)) == sorted(expected(texts, 4, longest, 40))
 
 
+def test_a_trie_of_bursting_containers_counts_each_phrase_once(monkeypatch):
+    monkeypatch.setattr(phrases, "BURST", 5)
+    trie, counted, draw = PhraseTrie(), Counter(), np.random.default_rng(5)
+    for _ in range(6):
+        words = draw.integers(0, 400, (300, 3)) ** 2 // 400
+        words[:, 0] += 1
+        words[words[:, 1] == 0, 2] = 0
+        codes = np.unique([first << 42 | second << 21 | third for first, second, third in words.tolist()])
+        trie.add(codes, np.full(len(codes), 2))
+        counted.update({code: 2 for code in codes.tolist()})
+    for number in range(1, 402):
+        assert trie.ids[b"w%d" % number] == number
+    assert trie.size == len(counted) and len(trie.boxes) > 100
+    spelled = {" ".join(f"w{code >> shift & (1 << 21) - 1}" for shift in (42, 21, 0) if code >> shift & (1 << 21) - 1): n
+               for code, n in counted.items()}
+    found = [pair for texts, times in trie.run() for pair in zip(texts.to_pylist(), times.to_pylist())]
+    assert len(found) == len(spelled) and dict(found) == spelled
+
+
 def test_empty_table(spark):
     assert collocations(spark.createDataFrame([], "lang string, text string")).count() == 0
